@@ -23,7 +23,7 @@ def price_text_digits(c: str | Column) -> Column:
 def parse_text_price(c: str | Column) -> Column:
     """Price text as a double; NULL unless it is a non-negative number."""
     digits = price_text_digits(c)
-    return F.when(digits.rlike(PRICE_SHAPE), F.try_cast(digits, "double"))
+    return F.when(digits.rlike(PRICE_SHAPE), digits.try_cast("double"))
 
 
 def parse_text_id(c: str | Column) -> Column:

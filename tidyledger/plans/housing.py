@@ -47,8 +47,8 @@ from tidyledger.plans.cleaning import (
     split_owner,
     split_property,
 )
-from tidyledger.session import checkpoint_root, fresh_path
-from tidyledger.sources.sinks import VersionedTable, write_by_year, write_snapshot
+from tidyledger.session import fresh_path
+from tidyledger.sources.sinks import write_by_year, write_snapshot
 from tidyledger.sources.tables import DUPLICATE_KEYS, read_table
 
 
@@ -57,13 +57,9 @@ def housing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    """Store ``df`` as the next version of ``table`` and return it read back."""
-    store = VersionedTable(spark, f"{checkpoint_root(spark)}/tidyledger/tables/{table}")
-    latest = store.latest_version()
-    version = 0 if latest is None else latest + 1
-    while not store.commit(df, version):
-        version += 1
-    return spark.read.schema(df.schema).parquet(store.path_of(version))
+    """Store ``df`` as a new version of ``table`` at a fresh location under the
+    shared checkpoint folder, and return it as read back."""
+    return write_snapshot(df, fresh_path(spark, table))
 
 
 # ---------------------------------------------------------------- whole job

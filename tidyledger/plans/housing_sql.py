@@ -17,14 +17,14 @@ KEYS = "ParcelID, PropertyAddress, SalePrice, SaleDate, LegalReference"
 TRUNCATED = "CAST(CAST(SaleDate AS DATE) AS TIMESTAMP)"
 
 ADDRESS = "CASE WHEN strpos(PropertyAddress, ',') > 0 THEN substring(PropertyAddress, 1, strpos(PropertyAddress, ',') - 1) END"
-CITY = "substring(PropertyAddress, strpos(PropertyAddress, ',') + 1, length(rtrim(PropertyAddress)))"
+CITY = "substring(PropertyAddress, strpos(PropertyAddress, ',') + 1, length(rtrim(PropertyAddress, ' ')))"
 PARTS = "string_split(replace(OwnerAddress, ',', '.'), '.')"
 
 
 def _part(n: int, parts: str = PARTS, trim: bool = False) -> str:
     piece = f"{parts}[-{n}]"
     if trim:
-        piece = f"trim({piece})"
+        piece = f"trim({piece}, ' ')"
     return f"CASE WHEN len({parts}) <= 4 THEN nullif({piece}, '') END"
 
 
@@ -81,7 +81,7 @@ _NULL_COUNTS = " UNION ALL ".join(
 )
 
 def _LOOSE(c: str) -> str:
-    return f"lower(rtrim({c}))"
+    return f"lower(rtrim({c}, ' '))"
 
 
 HOUSING_QUERIES_SQL = {
@@ -167,12 +167,12 @@ SELECT UniqueID, CASE WHEN {_LOOSE('SoldAsVacant')} = 'y' THEN 'Yes' WHEN {_LOOS
 SELECT min(SoldAsVacant) AS SoldAsVacant, count(SoldAsVacant) AS n FROM housing
 GROUP BY {_LOOSE('SoldAsVacant')} ORDER BY n""",
     "trimmed_address_split": f"""
-SELECT UniqueID, trim({ADDRESS}) AS PropertyAuxAddress, trim({CITY}) AS PropertyAuxCity,
+SELECT UniqueID, trim({ADDRESS}, ' ') AS PropertyAuxAddress, trim({CITY}, ' ') AS PropertyAuxCity,
   {_part(3, trim=True)} AS OwnerAuxAddress, {_part(2, trim=True)} AS OwnerAuxCity, {_part(1, trim=True)} AS OwnerAuxState
 FROM housing""",
     "property_city_counts": f"""
 WITH b AS (SELECT {_backfill('housing')} AS PropertyAddress FROM housing)
-SELECT trim({CITY}) AS city, count(*) AS n FROM b GROUP BY 1""",
+SELECT trim({CITY}, ' ') AS city, count(*) AS n FROM b GROUP BY 1""",
     "owner_state_counts": f"SELECT {_part(1, trim=True)} AS state, count(*) AS n FROM housing GROUP BY 1",
     "top_parcels_by_sales": """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, ParcelID) AS INTEGER) AS rank, ParcelID, n FROM (
@@ -195,7 +195,7 @@ GROUP BY LegalReference HAVING count(DISTINCT ParcelID) >= 2""",
 SELECT CAST(date_trunc('month', SaleDates) AS DATE) AS month, count(*) AS sales, sum(SalePrice) AS total_price
 FROM ({clean_sql('housing')}) GROUP BY 1""",
     "owner_holdings": """
-SELECT regexp_replace(upper(trim(OwnerName)), ' {2,}', ' ', 'g') AS owner,
+SELECT regexp_replace(upper(trim(OwnerName, ' ')), ' {2,}', ' ', 'g') AS owner,
   count(DISTINCT ParcelID) AS parcels, count(*) AS sales
 FROM housing WHERE OwnerName IS NOT NULL AND ParcelID IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT ParcelID) >= 2""",
