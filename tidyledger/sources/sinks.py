@@ -85,6 +85,25 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(rows[-1]["path"])
 
+    def has(self, version: int) -> bool:
+        return self.path_of(version) is not None
+
+    def read_version(self, version: int, schema) -> DataFrame:
+        """Exactly ``version``, which must be committed."""
+        path = self.path_of(version)
+        if path is None:
+            raise KeyError(f"version {version} of {self.root} is not committed")
+        return self.spark.read.schema(schema).parquet(path)
+
+    def read_before(self, version: int, schema) -> DataFrame:
+        """The newest version older than ``version``; else ``base``; else empty."""
+        older = [row for row in self._log() if row["version"] < version]
+        if older:
+            return self.spark.read.schema(schema).parquet(older[-1]["path"])
+        if self.base is not None:
+            return self.base
+        return self.spark.createDataFrame([], schema)
+
     def commit(self, df: DataFrame, version: int) -> bool:
         """Store ``df`` as ``version``; False if that version already exists."""
         if self.path_of(version) is not None:
