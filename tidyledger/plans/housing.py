@@ -36,6 +36,7 @@ from tidyledger.operators.dedup import (
 )
 from tidyledger.operators.impute import backfill_from_peers, match_peers, peer_values
 from tidyledger.operators.normalize import recode_from_table, recode_values
+from tidyledger.operators.ranking import number_rows_balanced
 from tidyledger.plans.cleaning import (
     SOLD_AS_VACANT_CODES,
     UNUSED_COLUMNS,
@@ -340,10 +341,13 @@ def latest_sale_per_parcel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parcel_sale_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each parcel's sales numbered in date order. A busy parcel holds a large
+    share of all sales, so numbering is range-partitioned rather than done by
+    a window that would put the whole parcel into one task."""
     df = housing(spark, folder).where(F.col("ParcelID").isNotNull()).select(
         "UniqueID", "ParcelID", "SaleDate"
     )
-    seq = number_rows(
+    seq = number_rows_balanced(
         df, ["ParcelID"], [F.col("SaleDate").asc_nulls_last(), F.col("UniqueID").asc()], into="sale_seq"
     )
     sizes = df.groupBy("ParcelID").agg(F.count(F.lit(1)).alias("sales_in_parcel"))
