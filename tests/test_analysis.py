@@ -138,3 +138,29 @@ def test_owner_components_match_union_find(spark, scale):
             expected[m] = (min(members), len(members))
     got = {r["ParcelID"]: (r["component"], r["parcels"]) for r in analysis.owner_parcel_components(spark, folder).collect()}
     assert got == expected
+
+
+def _grams(text):
+    if len(text) < 3:
+        return {text}
+    return {text[i:i + 3] for i in range(len(text) - 2)}
+
+
+def test_near_duplicate_addresses_match_all_pairs(spark, tiny_dir):
+    values = sorted({
+        _norm(r[0]) for r in spark.read.parquet(f"{tiny_dir}/housing.parquet").select("PropertyAddress").collect()
+        if r[0] is not None
+    })
+    sets = [_grams(v) for v in values]
+    expected = {}
+    for i in range(len(values)):
+        for j in range(i + 1, len(values)):
+            a, b = sets[i], sets[j]
+            if min(len(a), len(b)) < 0.85 * max(len(a), len(b)):
+                continue
+            jac = len(a & b) / len(a | b)
+            if jac >= 0.85:
+                expected[(values[i], values[j])] = round(jac, 9)
+    got = {(r["a"], r["b"]): round(r["jaccard"], 9) for r in analysis.near_duplicate_addresses(spark, tiny_dir).collect()}
+    assert got == expected
+    assert len(got) > 0
