@@ -53,17 +53,25 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self._known: list | None = None
 
     def _log(self) -> list:
-        try:
-            log = (
-                self.spark.read.schema(self._LOG_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .json(f"{self.root}/_log")
-            )
-            return log.orderBy("version").collect()
-        except AnalysisException:
-            return []
+        """Committed (version, path) entries, oldest first.
+
+        Read once per instance and then kept up to date by :meth:`commit`;
+        one writer owns a table, so nothing else changes it meanwhile.
+        """
+        if self._known is None:
+            try:
+                log = (
+                    self.spark.read.schema(self._LOG_SCHEMA)
+                    .option("recursiveFileLookup", "true")
+                    .json(f"{self.root}/_log")
+                )
+                self._known = [(r["version"], r["path"]) for r in log.orderBy("version").collect()]
+            except AnalysisException:
+                self._known = []
+        return [{"version": v, "path": p} for v, p in self._known]
 
     def latest_version(self) -> int | None:
         rows = self._log()
@@ -116,5 +124,10 @@ class VersionedTable:
                 f"{self.root}/_log/{version:012d}"
             )
         except AnalysisException:
+            self._known = None
             return False
+        self._known = sorted(self._log_pairs() + [(version, path)])
         return True
+
+    def _log_pairs(self) -> list:
+        return [(row["version"], row["path"]) for row in self._log()]
