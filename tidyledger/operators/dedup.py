@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyledger.functions.text import loose_key
+from tidyledger.operators.ranking import number_rows_balanced
 
 
 def _order(cols) -> list[Column]:
@@ -37,19 +38,34 @@ def comparison_keys(df: DataFrame, keys: list[str], loose: bool = False) -> tupl
     return df.withColumns(added), names
 
 
-def number_rows(df: DataFrame, keys: list[str], order_by, into: str = "row_num") -> DataFrame:
-    """Number each group's rows 1, 2, ... in ``order_by`` order, as a bigint."""
+def number_rows(
+    df: DataFrame, keys: list[str], order_by, into: str = "row_num", balanced: bool = True
+) -> DataFrame:
+    """Number each group's rows 1, 2, ... in ``order_by`` order, as a bigint.
+
+    ``order_by`` must make the order total (end it with a unique id). By
+    default the numbering is range-partitioned, so a group holding a large
+    share of the table is spread over many tasks; ``balanced=False`` uses a
+    plain window, which is cheaper when no group can be large.
+    """
+    if balanced:
+        return number_rows_balanced(df, keys, _order(order_by), into)
     w = Window.partitionBy(*keys).orderBy(*_order(order_by))
     return df.withColumn(into, F.row_number().over(w).cast("long"))
 
 
 def find_duplicates(
-    df: DataFrame, keys: list[str], order_by, sort_by: str | None = None, loose: bool = False
+    df: DataFrame,
+    keys: list[str],
+    order_by,
+    sort_by: str | None = None,
+    loose: bool = False,
+    balanced: bool = True,
 ) -> DataFrame:
     """The surplus copies: every row but the first of its group, with its
     number in ``row_num``; sorted by ``sort_by`` ascending, NULLs first."""
     keyed, names = comparison_keys(df, keys, loose)
-    out = number_rows(keyed, names, order_by).where(F.col("row_num") > 1)
+    out = number_rows(keyed, names, order_by, balanced=balanced).where(F.col("row_num") > 1)
     out = out.select(*df.columns, "row_num")
     if sort_by is not None:
         out = out.orderBy(F.col(sort_by).asc_nulls_first())

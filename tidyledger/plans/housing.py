@@ -36,7 +36,6 @@ from tidyledger.operators.dedup import (
 )
 from tidyledger.operators.impute import backfill_from_peers, match_peers, peer_values
 from tidyledger.operators.normalize import recode_from_table, recode_values
-from tidyledger.operators.ranking import number_rows_balanced
 from tidyledger.plans.cleaning import (
     SOLD_AS_VACANT_CODES,
     UNUSED_COLUMNS,
@@ -347,7 +346,7 @@ def parcel_sale_sequence(spark: SparkSession, folder: str) -> DataFrame:
     df = housing(spark, folder).where(F.col("ParcelID").isNotNull()).select(
         "UniqueID", "ParcelID", "SaleDate"
     )
-    seq = number_rows_balanced(
+    seq = number_rows(
         df, ["ParcelID"], [F.col("SaleDate").asc_nulls_last(), F.col("UniqueID").asc()], into="sale_seq"
     )
     sizes = df.groupBy("ParcelID").agg(F.count(F.lit(1)).alias("sales_in_parcel"))
