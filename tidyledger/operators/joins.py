@@ -1,0 +1,25 @@
+"""Joins against a side that is usually small.
+
+A side is broadcast only after its row count has been measured and found
+under a limit; otherwise the join is left to the planner, which shuffles
+both sides (and, with adaptive execution, splits skewed partitions).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast to every executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def join_small(
+    big: DataFrame, small: DataFrame, on: Column | str | list[str], how: str = "inner",
+    max_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` when it has at most
+    ``max_rows`` rows. Counting ``small`` is one extra pass over it."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)

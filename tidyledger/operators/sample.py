@@ -5,7 +5,8 @@ same seed draws the same rows and a lost task recomputes the same keys.
 Within a stratum the rows with the smallest keys are drawn. To find each
 stratum's cut without sorting a whole (possibly huge) stratum in one task,
 keys are first counted in 65,536 buckets per stratum; only rows in the one
-bucket holding the cut are ranked individually.
+bucket holding the cut are ranked individually. The table of cuts has one
+row per stratum and is broadcast when that count is small.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyledger.operators.joins import join_small
+
 _BITS = 62
 _BUCKET_BITS = 16
 
@@ -47,7 +50,7 @@ def stratified_sample(
         F.col("__bucket").alias("__cut"),
         (want - (F.col("__upto") - F.col("__c"))).alias("__need"),
     )
-    joined = keyed.join(cut, keyed[stratum].eqNullSafe(cut["__s"]))
+    joined = join_small(keyed, cut, keyed[stratum].eqNullSafe(cut["__s"]))
     below = joined.where(F.col("__bucket") < F.col("__cut"))
     edge = joined.where(F.col("__bucket") == F.col("__cut"))
     rank = F.row_number().over(Window.partitionBy("__s").orderBy("__key", id_col))
