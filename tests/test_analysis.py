@@ -164,3 +164,16 @@ def test_near_duplicate_addresses_match_all_pairs(spark, tiny_dir):
     got = {(r["a"], r["b"]): round(r["jaccard"], 9) for r in analysis.near_duplicate_addresses(spark, tiny_dir).collect()}
     assert got == expected
     assert len(got) > 0
+
+
+def test_components_of_a_long_chain(spark):
+    from tidyledger.operators.graph import connected_components
+
+    # Made-up links: record i shares key i with record i + 1, forming one
+    # chain of 300 records, plus a separate pair and a record with no key.
+    links = [(i, f"k{i}") for i in range(300)] + [(i + 1, f"k{i}") for i in range(299)]
+    links += [(1000, "x"), (1001, "x"), (2000, None)]
+    df = spark.createDataFrame(links, "node long, key string")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert all(got[i] == 0 for i in range(300))
+    assert got[1000] == 1000 and got[1001] == 1000 and got[2000] == 2000
