@@ -27,3 +27,17 @@ def test_matches_window_numbering(spark, partitions, batch):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before[1])
     expected = df.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected.select("id", "n").collect()))
+
+
+def test_skew_aware_numbering_routes_busy_groups(spark, monkeypatch):
+    import tidyledger.operators.ranking as ranking
+
+    # Made-up rows: one key holds most of them; with a low threshold the
+    # busy key takes the range-partitioned path and the rest the window.
+    monkeypatch.setattr(ranking, "HOT_ROWS", 50)
+    rows = [(i, "hot" if i % 5 else f"k{i % 11}", i % 3) for i in range(1, 900)]
+    df = spark.createDataFrame(rows, "id long, key string, v int")
+    order = [F.col("v").asc(), F.col("id").asc()]
+    got = ranking.number_rows_skew_aware(df, ["key"], order, "n").select("id", "n").collect()
+    expected = df.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected.select("id", "n").collect()))

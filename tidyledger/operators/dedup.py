@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyledger.functions.text import loose_key
-from tidyledger.operators.ranking import number_rows_balanced
+from tidyledger.operators.ranking import number_rows_skew_aware
 
 
 def _order(cols) -> list[Column]:
@@ -44,12 +44,13 @@ def number_rows(
     """Number each group's rows 1, 2, ... in ``order_by`` order, as a bigint.
 
     ``order_by`` must make the order total (end it with a unique id). By
-    default the numbering is range-partitioned, so a group holding a large
-    share of the table is spread over many tasks; ``balanced=False`` uses a
-    plain window, which is cheaper when no group can be large.
+    default groups that may be large (found by a frequent-items sketch) are
+    numbered by range partitioning, so such a group is spread over many
+    tasks, and all other groups by a window; ``balanced=False`` uses a plain
+    window for every group, which is cheaper when no group can be large.
     """
     if balanced:
-        return number_rows_balanced(df, keys, _order(order_by), into)
+        return number_rows_skew_aware(df, keys, _order(order_by), into)
     w = Window.partitionBy(*keys).orderBy(*_order(order_by))
     return df.withColumn(into, F.row_number().over(w).cast("long"))
 

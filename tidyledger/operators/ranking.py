@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,3 +122,42 @@ def number_rows_balanced(
         )
         .drop("__part", "__offset", "__first_group")
     )
+
+
+# A group is numbered by the range-partitioned path when it may hold more
+# than this share of the rows (and at least HOT_ROWS rows); every other group
+# goes through a plain window.
+HOT_SHARE_FLOOR = 1e-4
+HOT_ROWS = 1_000_000
+
+
+def number_rows_skew_aware(
+    df: DataFrame, keys: list[str], order: list[Column], into: str = "row_num"
+) -> DataFrame:
+    """Number each group's rows like a window, but send groups that may be
+    large through :func:`number_rows_balanced`.
+
+    Possibly large groups are found with Spark's frequent-items sketch
+    (``DataFrame.stat.freqItems``, one pass with per-task sketches) on a hash
+    of the group keys. The sketch returns every group above its support and
+    perhaps a few more; either way whole groups are routed together, so the
+    numbering is exact. The list it returns is bounded by one over the
+    support, so it is a safe, small filter.
+    """
+    total = df.count()
+    support = max(HOT_SHARE_FLOOR, min(1.0, HOT_ROWS / max(total, 1)))
+    hashed = df.withColumn("__group_hash", F.xxhash64(*[F.col(k) for k in keys]))
+    hot = []
+    if total > HOT_ROWS:
+        hot = hashed.stat.freqItems(["__group_hash"], support).first()[0] or []
+    is_hot = F.col("__group_hash").isin(hot) if hot else F.lit(False)
+    window = Window.partitionBy(*keys).orderBy(*order)
+    cold = (
+        hashed.where(~is_hot)
+        .withColumn(into, F.row_number().over(window).cast("long"))
+        .drop("__group_hash")
+    )
+    if not hot:
+        return cold
+    busy = number_rows_balanced(hashed.where(is_hot).drop("__group_hash"), keys, order, into)
+    return cold.unionByName(busy)
