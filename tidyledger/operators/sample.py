@@ -11,8 +11,6 @@ row per stratum and is broadcast when that count is small.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,7 +54,3 @@ def stratified_sample(
     rank = F.row_number().over(Window.partitionBy("__s").orderBy("__key", id_col))
     edge = edge.withColumn("__r", rank).where(F.col("__r") <= F.col("__need")).drop("__r")
     return below.unionByName(edge).select(*df.columns)
-
-
-def expected_size(n: int, fraction: float) -> int:
-    return math.ceil(n * fraction)

@@ -34,7 +34,7 @@ from tidyledger.operators.dedup import (
     remove_duplicates,
     removed_lineage,
 )
-from tidyledger.operators.impute import backfill_from_peers, match_peers, peer_values
+from tidyledger.operators.impute import match_peers, peer_values
 from tidyledger.operators.normalize import recode_from_table, recode_values
 from tidyledger.plans.cleaning import (
     SOLD_AS_VACANT_CODES,
