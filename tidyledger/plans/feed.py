@@ -262,3 +262,38 @@ def orphan_changes(spark: SparkSession, folder: str) -> DataFrame:
     return orphans(read_table(spark, folder, "housing"), read_table(spark, folder, "housing_changes"))
 
 
+
+
+def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each text column over every record's latest version.
+
+    One row per feed text column: ``records`` (latest versions), ``nulls``,
+    ``blanks`` (empty or only spaces) and ``invalid`` (present but failing
+    its check; only the four validated columns can be invalid). All counts
+    come from one aggregation pass.
+    """
+    latest = latest_versions(feed(spark, folder))
+    checks = {
+        "UniqueID": parse_text_id("UniqueID"),
+        "SaleDate": parse_text_timestamp("SaleDate"),
+        "SalePrice": parse_text_price("SalePrice"),
+    }
+    sums = []
+    for i, c in enumerate(FEED_TEXT_COLUMNS):
+        blank = F.col(c).isNotNull() & (F.trim(F.col(c)) == F.lit(""))
+        bad = F.lit(False)
+        if c in checks:
+            bad = F.col(c).isNotNull() & ~blank & checks[c].isNull()
+        sums += [
+            F.sum(F.col(c).isNull().cast("long")).alias(f"n{i}"),
+            F.sum(blank.cast("long")).alias(f"b{i}"),
+            F.sum(bad.cast("long")).alias(f"x{i}"),
+        ]
+    totals = latest.agg(F.count(F.lit(1)).alias("records"), *sums)
+    stack = ", ".join(
+        f"'{c}', coalesce(n{i}, 0L), coalesce(b{i}, 0L), coalesce(x{i}, 0L)"
+        for i, c in enumerate(FEED_TEXT_COLUMNS)
+    )
+    return totals.selectExpr(
+        f"stack({len(FEED_TEXT_COLUMNS)}, {stack}) as (column_name, nulls, blanks, invalid)", "records"
+    ).select("column_name", "records", "nulls", "blanks", "invalid")

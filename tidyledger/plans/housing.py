@@ -71,6 +71,13 @@ def clean_property_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_snapshot(cleaned, fresh_path(spark, "clean_property_sales"))
 
 
+def clean_with_value_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole cleaning job with every value_map spelling unified first
+    (land use, tax district and the flag), instead of the flag alone."""
+    recoded = recode_from_table(housing(spark, folder), read_table(spark, folder, "value_map"))
+    return clean_property_sales(recoded)
+
+
 def write_clean_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Persist the cleaned table to a new location and return it read back."""
     cleaned = clean_property_sales(housing(spark, folder))

@@ -200,3 +200,7 @@ SELECT regexp_replace(upper(trim(OwnerName, ' ')), ' {2,}', ' ', 'g') AS owner,
 FROM housing WHERE OwnerName IS NOT NULL AND ParcelID IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT ParcelID) >= 2""",
 }
+
+HOUSING_QUERIES_SQL["clean_with_value_map"] = clean_sql(
+    f"(SELECT * REPLACE ({_VALUE_MAP_RECODE}) FROM housing AS h)"
+)
