@@ -387,3 +387,37 @@ def owner_holdings(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count_distinct("ParcelID").alias("parcels"), F.count(F.lit(1)).alias("sales"))
         .where(F.col("parcels") >= 2)
     )
+
+
+def parcel_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive cleaned sales of each parcel, in date order, with the days
+    between them and the price change, to spot resales and nominal transfers.
+
+    Sales are numbered within their parcel (a busy parcel through the
+    range-partitioned path) and each is joined to the one before it on
+    (parcel, number), so no parcel is gathered into one task.
+    """
+    cleaned = clean_property_sales(housing(spark, folder)).where(F.col("ParcelID").isNotNull())
+    sales = cleaned.select("ParcelID", "UniqueID", "SaleDates", "SalePrice")
+    seq = number_rows(
+        sales, ["ParcelID"], [F.col("SaleDates").asc_nulls_last(), F.col("UniqueID").asc()], into="seq"
+    )
+    before = seq.select(
+        F.col("ParcelID").alias("__p"),
+        (F.col("seq") + F.lit(1)).alias("__s"),
+        F.col("UniqueID").alias("prev_UniqueID"),
+        F.col("SaleDates").alias("prev_SaleDates"),
+        F.col("SalePrice").alias("prev_SalePrice"),
+    )
+    pairs = seq.join(before, (seq["ParcelID"] == before["__p"]) & (seq["seq"] == before["__s"]))
+    return pairs.select(
+        "ParcelID",
+        "UniqueID",
+        "prev_UniqueID",
+        "SaleDates",
+        "prev_SaleDates",
+        F.datediff("SaleDates", "prev_SaleDates").alias("days_between"),
+        "SalePrice",
+        "prev_SalePrice",
+        (F.col("SalePrice") - F.col("prev_SalePrice")).alias("price_change"),
+    )

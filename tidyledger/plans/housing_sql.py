@@ -204,3 +204,17 @@ GROUP BY 1 HAVING count(DISTINCT ParcelID) >= 2""",
 HOUSING_QUERIES_SQL["clean_with_value_map"] = clean_sql(
     f"(SELECT * REPLACE ({_VALUE_MAP_RECODE}) FROM housing AS h)"
 )
+
+HOUSING_QUERIES_SQL["parcel_price_history"] = f"""
+WITH c AS ({clean_sql('housing')}),
+s AS (
+  SELECT ParcelID, UniqueID, SaleDates, SalePrice,
+    lag(UniqueID) OVER w AS prev_UniqueID, lag(SaleDates) OVER w AS prev_SaleDates,
+    lag(SalePrice) OVER w AS prev_SalePrice
+  FROM c WHERE ParcelID IS NOT NULL
+  WINDOW w AS (PARTITION BY ParcelID ORDER BY SaleDates ASC NULLS LAST, UniqueID)
+)
+SELECT ParcelID, UniqueID, prev_UniqueID, SaleDates, prev_SaleDates,
+  CAST(SaleDates - prev_SaleDates AS INTEGER) AS days_between,
+  SalePrice, prev_SalePrice, SalePrice - prev_SalePrice AS price_change
+FROM s WHERE prev_UniqueID IS NOT NULL"""
