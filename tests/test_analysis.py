@@ -17,6 +17,11 @@ def test_review_label_conflicts(spark, duck, small_dir):
     assert_same_rows(analysis.review_label_conflicts(spark, small_dir), duck, sql)
 
 
+@pytest.mark.parametrize("name", ["property_clusters", "owner_parcel_components"])
+def test_components_match_sql(spark, duck, small_dir, name):
+    assert_same_rows(getattr(analysis, name)(spark, small_dir), duck, ANALYSIS_QUERIES_SQL[name])
+
+
 def test_distinct_parcels_estimate_within_five_percent(spark, duck, small_dir):
     exact = dict(duck.execute(
         "SELECT TaxDistrict, count(DISTINCT ParcelID) FROM housing GROUP BY 1").fetchall())

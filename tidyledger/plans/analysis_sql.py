@@ -1,5 +1,28 @@
 """Reference SQL (DuckDB dialect) for the exact jobs in :mod:`tidyledger.plans.analysis`."""
 
+def _norm(c: str) -> str:
+    return f"regexp_replace(upper(trim({c}, ' ')), ' {{2,}}', ' ', 'g')"
+
+
+def _components(keys: str, nodes: str, node_type: str) -> str:
+    """Components by reachability over each key's star (key members linked
+    to the key's smallest member); a recursive statement, not the Spark
+    algorithm."""
+    return f"""
+WITH RECURSIVE keys AS ({keys}),
+hub AS (SELECT k, min(id) AS h FROM keys GROUP BY k),
+edges AS (
+  SELECT DISTINCT keys.id AS a, hub.h AS b FROM keys JOIN hub USING (k) WHERE keys.id <> hub.h
+  UNION SELECT DISTINCT hub.h, keys.id FROM keys JOIN hub USING (k) WHERE keys.id <> hub.h
+),
+reach(src, dst) AS (
+  SELECT DISTINCT id, id FROM ({nodes})
+  UNION
+  SELECT r.src, e.b FROM reach AS r JOIN edges AS e ON r.dst = e.a
+)
+SELECT CAST(src AS {node_type}) AS src, min(dst) AS comp, count(*) AS size FROM reach GROUP BY src"""
+
+
 ANALYSIS_QUERIES_SQL = {
     "review_label_conflicts": """
 SELECT least(left_id, right_id) AS low_id, greatest(left_id, right_id) AS high_id,
@@ -7,3 +30,19 @@ SELECT least(left_id, right_id) AS low_id, greatest(left_id, right_id) AS high_i
 FROM dup_reviews WHERE verdict IS NOT NULL
 GROUP BY 1, 2 HAVING count(DISTINCT verdict) >= 2""",
 }
+
+_ROW_KEYS = f"""SELECT UniqueID AS id, 'p:' || ParcelID AS k FROM housing WHERE ParcelID IS NOT NULL
+  UNION ALL SELECT UniqueID, 'a:' || {_norm('PropertyAddress')} FROM housing WHERE PropertyAddress IS NOT NULL"""
+
+ANALYSIS_QUERIES_SQL["property_clusters"] = f"""
+SELECT src AS UniqueID, comp AS cluster_id, size AS cluster_size
+FROM ({_components(_ROW_KEYS, "SELECT UniqueID AS id FROM housing", "BIGINT")})"""
+
+_PARCEL_KEYS = f"""SELECT ParcelID AS id, 'n:' || {_norm('OwnerName')} AS k FROM housing
+  WHERE ParcelID IS NOT NULL AND OwnerName IS NOT NULL
+  UNION ALL SELECT ParcelID, 'a:' || {_norm('OwnerAddress')} FROM housing
+  WHERE ParcelID IS NOT NULL AND OwnerAddress IS NOT NULL"""
+
+ANALYSIS_QUERIES_SQL["owner_parcel_components"] = f"""
+SELECT src AS ParcelID, comp AS component, size AS parcels
+FROM ({_components(_PARCEL_KEYS, "SELECT ParcelID AS id FROM housing WHERE ParcelID IS NOT NULL", "VARCHAR")})"""
