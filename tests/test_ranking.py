@@ -41,3 +41,20 @@ def test_skew_aware_numbering_routes_busy_groups(spark, monkeypatch):
     got = ranking.number_rows_skew_aware(df, ["key"], order, "n").select("id", "n").collect()
     expected = df.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected.select("id", "n").collect()))
+
+
+@pytest.mark.parametrize("partitions", [2, 9])
+def test_floating_keys_keep_null_nan_and_zero_groups(spark, partitions):
+    # Made-up rows whose keys are NULL, NaN, -0.0, 0.0 and ordinary values.
+    values = [None, float("nan"), -0.0, 0.0, 1.5, 2.5]
+    rows = [(i, values[i % len(values)], i % 4) for i in range(1, 400)]
+    df = spark.createDataFrame(rows, "id long, key double, v int")
+    order = [F.col("v").asc(), F.col("id").asc()]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        got = number_rows_balanced(df, ["key"], order, "n").select("id", "n").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    expected = df.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected.select("id", "n").collect()))

@@ -83,22 +83,34 @@ def number_rows_balanced(
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    ranged = df.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
+    # Floating keys are compared through their text: pandas would not tell a
+    # NULL from a NaN, and -0.0 must equal 0.0 as it does in Spark's grouping.
+    kinds = dict(df.dtypes)
+    same_keys, extra = [], {}
+    for k in keys:
+        if kinds[k] in ("double", "float"):
+            extra[f"__cmp_{k}"] = (F.col(k) + F.lit(0.0)).cast("string")
+            same_keys.append(f"__cmp_{k}")
+        else:
+            same_keys.append(k)
+    work = df.withColumns(extra) if extra else df
+    ranged = work.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
     schema = T.StructType(
-        df.schema.fields
+        work.schema.fields
         + [T.StructField(into, T.LongType()), T.StructField("__first_group", T.BooleanType())]
     )
-    numbered = ranged.mapInPandas(_local_numbers(keys, into), schema).withColumn(
-        "__part", F.spark_partition_id()
+    numbered = ranged.mapInPandas(_local_numbers(same_keys, into), schema).withColumns(
+        {"__part": F.spark_partition_id(), "__pos": F.monotonically_increasing_id()}
     )
     numbered = numbered.checkpoint()
 
-    # Per partition: its first group (key and rows) and its last group.
+    # Per partition, by position in its sorted order: the first row's group
+    # and the last row's group with that group's row count.
     edges = (
         numbered.groupBy("__part")
         .agg(
-            F.min_by(F.struct(*keys), F.when(F.col("__first_group"), F.lit(0)).otherwise(F.lit(1))).alias("first"),
-            F.max(F.struct(F.lit(1).alias("o"), *[F.col(k) for k in keys], F.col(into))).alias("lastrow"),
+            F.min_by(F.struct(*same_keys), "__pos").alias("first"),
+            F.max_by(F.struct(*same_keys, F.col(into)), "__pos").alias("lastrow"),
             F.count(F.lit(1)).alias("rows"),
         )
         .orderBy("__part")
@@ -107,7 +119,7 @@ def number_rows_balanced(
     offsets, prev_last, carry = [], None, 0
     for e in edges:
         first = tuple(e["first"])
-        last = tuple(e["lastrow"])[1:-1]
+        last = tuple(e["lastrow"])[:-1]
         last_rows = int(tuple(e["lastrow"])[-1])
         offset = carry if prev_last is not None and prev_last == first else 0
         offsets.append((int(e["__part"]), offset))
@@ -120,7 +132,7 @@ def number_rows_balanced(
             into,
             F.col(into) + F.when(F.col("__first_group"), F.coalesce("__offset", F.lit(0))).otherwise(F.lit(0)),
         )
-        .drop("__part", "__offset", "__first_group")
+        .drop("__part", "__pos", "__offset", "__first_group", *extra)
     )
 
 
