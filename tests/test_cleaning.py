@@ -175,3 +175,21 @@ def test_snapshot_refuses_existing_path(spark, f1, tmp_path):
     with pytest.raises(AnalysisException):
         write_snapshot(f1, target)
     assert spark.read.parquet(target).count() == len(EXPECTED)
+
+
+def test_by_year_layout_and_refusal(spark, f1, tmp_path):
+    import os
+
+    from tidyledger.sources.sinks import write_by_year
+
+    target = str(tmp_path / "by_year")
+    cleaned = clean_property_sales(f1)
+    back = write_by_year(cleaned, target)
+    assert back.columns == cleaned.columns
+    assert sorted(map(tuple, back.collect())) == EXPECTED
+    folders = sorted(os.listdir(target))
+    assert "sale_year=2020" in folders and "sale_year=2021" in folders
+    assert any(f.startswith("sale_year=__HIVE_DEFAULT_PARTITION__") for f in folders)
+    with pytest.raises(AnalysisException):
+        write_by_year(cleaned, target)
+    assert sorted(map(tuple, spark.read.parquet(target).drop("sale_year").collect())) == EXPECTED
