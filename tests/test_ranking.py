@@ -3,11 +3,14 @@ partition and batch boundaries."""
 
 from __future__ import annotations
 
+import datetime
+import itertools
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidyledger.operators.ranking import number_rows_balanced
+from tidyledger.operators.ranking import number_rows_balanced, running_total
 
 
 @pytest.mark.parametrize("partitions,batch", [(3, 10000), (17, 5), (40, 3)])
@@ -29,18 +32,26 @@ def test_matches_window_numbering(spark, partitions, batch):
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected.select("id", "n").collect()))
 
 
-def test_skew_aware_numbering_routes_busy_groups(spark, monkeypatch):
-    import tidyledger.operators.ranking as ranking
+def test_rows_keep_every_value(spark):
+    # Made-up rows with values that other representations would change.
+    day = datetime.date(9999, 12, 31)
+    rows = [
+        (i, 2**53 + i % 3, None if i % 5 else 2**60 + 1, float("nan") if i % 2 else None, day, [i, None])
+        for i in range(300)
+    ]
+    df = spark.createDataFrame(rows, "id long, key long, big long, real double, day date, list array<int>")
+    got = number_rows_balanced(df, ["key"], [F.col("id")], "n")
+    window = Window.partitionBy("key").orderBy("id")
+    expected = df.withColumn("n", F.row_number().over(window).cast("long"))
+    assert got.schema.simpleString() == expected.schema.simpleString()
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
 
-    # Made-up rows: one key holds most of them; with a low threshold the
-    # busy key takes the range-partitioned path and the rest the window.
-    monkeypatch.setattr(ranking, "HOT_ROWS", 50)
-    rows = [(i, "hot" if i % 5 else f"k{i % 11}", i % 3) for i in range(1, 900)]
-    df = spark.createDataFrame(rows, "id long, key string, v int")
-    order = [F.col("v").asc(), F.col("id").asc()]
-    got = ranking.number_rows_skew_aware(df, ["key"], order, "n").select("id", "n").collect()
-    expected = df.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
-    assert sorted(map(tuple, got)) == sorted(map(tuple, expected.select("id", "n").collect()))
+
+def test_running_total_of_a_group_over_many_partitions(spark):
+    df = spark.range(2000).select(F.lit("hot").alias("key"), "id", (F.col("id") % 7).alias("v"))
+    got = running_total(df, ["key"], [F.col("id")], F.col("v"), "total").collect()
+    totals = list(itertools.accumulate(i % 7 for i in range(2000)))
+    assert {r["id"]: r["total"] for r in got} == dict(enumerate(totals))
 
 
 @pytest.mark.parametrize("partitions", [2, 9])

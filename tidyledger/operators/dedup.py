@@ -8,11 +8,14 @@ never depends on how the data happens to be partitioned.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyledger.functions.text import loose_key
-from tidyledger.operators.ranking import number_rows_skew_aware
+from tidyledger.operators.audit import sort_rows
+from tidyledger.operators.ranking import number_rows_balanced
 
 
 def _order(cols) -> list[Column]:
@@ -38,38 +41,35 @@ def comparison_keys(df: DataFrame, keys: list[str], loose: bool = False) -> tupl
     return df.withColumns(added), names
 
 
-def number_rows(
-    df: DataFrame, keys: list[str], order_by, into: str = "row_num", balanced: bool = True
-) -> DataFrame:
+def _same_keys(left: DataFrame, right: DataFrame, keys: list[str], prefix: str) -> Column:
+    """Equality of ``keys`` with the same columns of ``right`` under ``prefix``, NULL equal to NULL."""
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in keys])
+
+
+def number_rows(df: DataFrame, keys: list[str], order_by, into: str = "row_num") -> DataFrame:
     """Number each group's rows 1, 2, ... in ``order_by`` order, as a bigint.
 
-    ``order_by`` must make the order total (end it with a unique id). By
-    default groups that may be large (found by a frequent-items sketch) are
-    numbered by range partitioning, so such a group is spread over many
-    tasks, and all other groups by a window; ``balanced=False`` uses a plain
-    window for every group, which is cheaper when no group can be large.
+    ``order_by`` must make the order total (end it with a unique id). A large
+    group spreads over many tasks.
     """
-    if balanced:
-        return number_rows_skew_aware(df, keys, _order(order_by), into)
-    w = Window.partitionBy(*keys).orderBy(*_order(order_by))
-    return df.withColumn(into, F.row_number().over(w).cast("long"))
+    return number_rows_balanced(df, keys, _order(order_by), into)
 
 
 def find_duplicates(
-    df: DataFrame,
-    keys: list[str],
-    order_by,
-    sort_by: str | None = None,
-    loose: bool = False,
-    balanced: bool = True,
+    df: DataFrame, keys: list[str], order_by, sort_by: str | None = None, loose: bool = False
 ) -> DataFrame:
     """The surplus copies: every row but the first of its group, with its
-    number in ``row_num``; sorted by ``sort_by`` ascending, NULLs first."""
+    number in ``row_num``; sorted by ``sort_by`` ascending, NULLs first.
+
+    Keys are counted first, so only rows that have a copy are numbered."""
     keyed, names = comparison_keys(df, keys, loose)
-    out = number_rows(keyed, names, order_by, balanced=balanced).where(F.col("row_num") > 1)
+    groups = keyed.groupBy(*names).count().where(F.col("count") > 1)
+    groups = groups.select(*[F.col(k).alias(f"__g_{k}") for k in names])
+    copies = keyed.join(groups, _same_keys(keyed, groups, names, "__g_"), "left_semi")
+    out = number_rows(copies, names, order_by).where(F.col("row_num") > 1)
     out = out.select(*df.columns, "row_num")
     if sort_by is not None:
-        out = out.orderBy(F.col(sort_by).asc_nulls_first())
+        out = sort_rows(out, sort_by)
     return out
 
 
@@ -118,13 +118,9 @@ def removed_lineage(df: DataFrame, keys: list[str], id_col: str) -> DataFrame:
     """
     groups = duplicate_groups(df, keys, id_col).drop("rows")
     groups = groups.select(*[F.col(k).alias(f"__g_{k}") for k in keys], "keep_id")
-    cond = None
-    for k in keys:
-        term = df[k].eqNullSafe(groups[f"__g_{k}"])
-        cond = term if cond is None else cond & term
     return (
         df.select(id_col, *keys)
-        .join(groups, cond, "inner")
+        .join(groups, _same_keys(df, groups, keys, "__g_"))
         .where(F.col(id_col) != F.col("keep_id"))
         .select(id_col, F.col("keep_id").alias("kept_id"))
     )

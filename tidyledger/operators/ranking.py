@@ -1,175 +1,55 @@
-"""Numbering rows within groups when one group may hold a large share of the
-table.
+"""Row numbers and running totals within groups, when one group may hold a
+large share of the table.
 
-A window function sends every row of a group to one task, and adaptive
-execution cannot split window partitions. Here the table is instead range
-partitioned on the group keys and the order, so a very large group spreads
-over many tasks. Each task numbers its rows group by group (an Arrow-batched
-pass over its sorted partition); a group cut by a partition boundary then
-needs the count of its rows in earlier partitions added. Those counts come
-from two summary rows per partition, so the correction table is as small as
-the number of partitions, whatever the data size.
+A window function sends every row of a group to one task. Here the table is
+first range partitioned by group and order, so that a large group covers
+several partitions. A window then works within each (group, partition), and a
+group cut by a partition boundary adds what its earlier partitions hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _same_as_previous(frame: pd.DataFrame, keys: list[str], prev: tuple | None) -> pd.Series:
-    """True where a row's keys equal the row before it (NULL equal to NULL)."""
-    same = pd.Series(True, index=frame.index)
-    for i, k in enumerate(keys):
-        col = frame[k]
-        before = col.shift(1)
-        if prev is not None and len(frame):
-            before.iloc[0] = prev[i]
-        eq = (col == before) | (col.isna() & before.isna())
-        same &= eq.fillna(False).astype(bool)
-    if prev is None and len(frame):
-        same.iloc[0] = False
-    return same
-
-
-def _local_numbers(keys: list[str], into: str):
-    """Number rows group by group within one sorted partition.
-
-    Also flags the rows of the partition's first group, the only group that
-    may continue from an earlier partition.
-    """
 
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prev_key, run, first_batch, in_first = None, 0, True, True
-        for frame in batches:
-            if frame.empty:
-                continue
-            frame = frame.reset_index(drop=True)
-            same = _same_as_previous(frame, keys, prev_key)
-            starts = (~same).cumsum()
-            within = frame.groupby(starts).cumcount() + 1
-            within = within.where(starts != 0, within + run)
-            first_index = int(starts.iloc[0]) if first_batch else 0
-            if in_first:
-                flag = starts == first_index
-                in_first = not bool((starts > first_index).any())
-            else:
-                flag = pd.Series(False, index=frame.index)
-            frame[into] = within.astype("int64")
-            frame["__first_group"] = flag.astype(bool)
-            last = frame.iloc[-1]
-            prev_key = tuple(last[k] for k in keys)
-            run = int(last[into])
-            first_batch = False
-            yield frame
+PART = "__part"
 
-    return number
 
+def running_total(df: DataFrame, keys: list[str], order: list[Column], value: Column, into: str) -> DataFrame:
+    """Add up ``value`` within each group in ``order``, the row itself included.
 
-def number_rows_balanced(
-    df: DataFrame, keys: list[str], order: list[Column], into: str = "row_num"
-) -> DataFrame:
-    """Number each group's rows 1, 2, ... in ``order``, without gathering a
-    group into one task.
-
-    ``order`` must make the order total within each group (end it with a
-    unique column). Groups compare NULL equal to NULL. Returns ``df`` with
-    ``into`` (bigint) added.
+    ``order`` must make the order total within each group. Groups compare NULL
+    equal to NULL. Returns ``df`` with ``into`` added, all else unchanged.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    # Floating keys are compared through their text: pandas would not tell a
-    # NULL from a NaN, and -0.0 must equal 0.0 as it does in Spark's grouping.
-    kinds = dict(df.dtypes)
-    same_keys, extra = [], {}
-    for k in keys:
-        if kinds[k] in ("double", "float"):
-            extra[f"__cmp_{k}"] = (F.col(k) + F.lit(0.0)).cast("string")
-            same_keys.append(f"__cmp_{k}")
-        else:
-            same_keys.append(k)
-    work = df.withColumns(extra) if extra else df
-    ranged = work.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
-    schema = T.StructType(
-        work.schema.fields
-        + [T.StructField(into, T.LongType()), T.StructField("__first_group", T.BooleanType())]
-    )
-    numbered = ranged.mapInPandas(_local_numbers(same_keys, into), schema).withColumns(
-        {"__part": F.spark_partition_id(), "__pos": F.monotonically_increasing_id()}
-    )
-    numbered = numbered.checkpoint()
-
-    # Per partition, by position in its sorted order: the first row's group
-    # and the last row's group with that group's row count.
-    edges = (
-        numbered.groupBy("__part")
-        .agg(
-            F.min_by(F.struct(*same_keys), "__pos").alias("first"),
-            F.max_by(F.struct(*same_keys, F.col(into)), "__pos").alias("lastrow"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-        .orderBy("__part")
-        .collect()
+    ranged = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], *order)
+    # Both uses below must see the same partitions, even after a lost executor.
+    placed = ranged.withColumn(PART, F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy(*keys, PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    names = {k: f"__key_{i}" for i, k in enumerate(keys)}
+    # A boundary cuts one group at most, so this has fewer rows than there are partitions.
+    carried = (
+        placed.groupBy(*keys, PART)
+        .agg(F.sum(value).alias("__here"))
+        .withColumn("__before", F.sum("__here").over(earlier))
+        .where(F.col("__before").isNotNull())
+        .select(*[F.col(k).alias(name) for k, name in names.items()], F.col(PART).alias("__at"), "__before")
     )
-    offsets, prev_last, carry = [], None, 0
-    for e in edges:
-        first = tuple(e["first"])
-        last = tuple(e["lastrow"])[:-1]
-        last_rows = int(tuple(e["lastrow"])[-1])
-        offset = carry if prev_last is not None and prev_last == first else 0
-        offsets.append((int(e["__part"]), offset))
-        carry = offset + last_rows if first == last else last_rows
-        prev_last = last
-    table = spark.createDataFrame(offsets, "__part int, __offset long")
+    same = F.col(PART) == F.col("__at")
+    for k, name in names.items():
+        same &= F.col(k).eqNullSafe(F.col(name))
     return (
-        numbered.join(F.broadcast(table), "__part", "left")
-        .withColumn(
-            into,
-            F.col(into) + F.when(F.col("__first_group"), F.coalesce("__offset", F.lit(0))).otherwise(F.lit(0)),
-        )
-        .drop("__part", "__pos", "__offset", "__first_group", *extra)
+        placed.withColumn(into, F.sum(value).over(within))
+        .join(F.broadcast(carried), same, "left")
+        .withColumn(into, F.col(into) + F.coalesce("__before", F.lit(0)))
+        .select(*df.columns, into)
     )
 
 
-# A group is numbered by the range-partitioned path when it may hold more
-# than this share of the rows (and at least HOT_ROWS rows); every other group
-# goes through a plain window.
-HOT_SHARE_FLOOR = 1e-4
-HOT_ROWS = 1_000_000
+def number_rows_balanced(df: DataFrame, keys: list[str], order: list[Column], into: str = "row_num") -> DataFrame:
+    """Number each group's rows 1, 2, ... in ``order``, as ``row_number`` would.
 
-
-def number_rows_skew_aware(
-    df: DataFrame, keys: list[str], order: list[Column], into: str = "row_num"
-) -> DataFrame:
-    """Number each group's rows like a window, but send groups that may be
-    large through :func:`number_rows_balanced`.
-
-    Possibly large groups are found with Spark's frequent-items sketch
-    (``DataFrame.stat.freqItems``, one pass with per-task sketches) on a hash
-    of the group keys. The sketch returns every group above its support and
-    perhaps a few more; either way whole groups are routed together, so the
-    numbering is exact. The list it returns is bounded by one over the
-    support, so it is a safe, small filter.
+    No task holds a whole group. ``order`` must make the order total within
+    each group; groups compare NULL equal to NULL.
     """
-    total = df.count()
-    support = max(HOT_SHARE_FLOOR, min(1.0, HOT_ROWS / max(total, 1)))
-    hashed = df.withColumn("__group_hash", F.xxhash64(*[F.col(k) for k in keys]))
-    hot = []
-    if total > HOT_ROWS:
-        hot = hashed.stat.freqItems(["__group_hash"], support).first()[0] or []
-    is_hot = F.col("__group_hash").isin(hot) if hot else F.lit(False)
-    window = Window.partitionBy(*keys).orderBy(*order)
-    cold = (
-        hashed.where(~is_hot)
-        .withColumn(into, F.row_number().over(window).cast("long"))
-        .drop("__group_hash")
-    )
-    if not hot:
-        return cold
-    busy = number_rows_balanced(hashed.where(is_hot).drop("__group_hash"), keys, order, into)
-    return cold.unionByName(busy)
+    return running_total(df, keys, order, F.lit(1).cast("long"), into)

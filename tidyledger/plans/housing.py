@@ -393,8 +393,7 @@ def parcel_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive cleaned sales of each parcel, in date order, with the days
     between them and the price change, to spot resales and nominal transfers.
 
-    Sales are numbered within their parcel (a busy parcel through the
-    range-partitioned path) and each is joined to the one before it on
+    Sales are numbered within their parcel and each is joined to the one before it on
     (parcel, number), so no parcel is gathered into one task.
     """
     cleaned = clean_property_sales(housing(spark, folder)).where(F.col("ParcelID").isNotNull())
