@@ -72,7 +72,9 @@ def compare_in_blocks(
                 found.append(compare(both.iloc[:cut], both.iloc[cut:]))
         return pd.concat(found, ignore_index=True)
 
-    return dealt.groupBy("unit").applyInPandas(meet, schema)
+    # Few bytes can mean much work here, so the tasks are not merged by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, "unit").groupBy("unit").applyInPandas(meet, schema)
 
 
 def links_to_lowest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,14 @@
 """Removing lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines within ``EDITS`` edits of each other are found by a segment join. A line
-is split into ``EDITS + 1`` segments, and as edits can touch at most ``EDITS``
-of them, a similar line contains one segment unchanged, close to where it was.
-So every line is indexed by its segments and probes the index with the
-substrings where a segment of a line of each similar length may lie. Pairs that
-meet are verified by Spark's edit distance, which stays within a band.
+Lines within two edits of each other are found by a segment join. Each line is
+indexed by three segments: its start, a middle part and its end. Two edits spare
+at least one of them. If they spare the start or the end, the similar line has
+the same; else one edit lies in each, and the middle part has moved by one
+character at most. So every line probes the index with five substrings. Pairs
+that meet are verified by Spark's edit distance, which stays within a band.
+
+Only hashes are shuffled for this; the text of a line is read again when it has
+met another.
 """
 
 from __future__ import annotations
@@ -19,72 +22,72 @@ from tidyledger.llm.blocks import components, stored
 
 EDITS = 2
 SHORTEST = 20  # characters; shorter lines are never touched
-LETTERS = "etaonisr"
+LETTERS = "etaonis"
 
 
-def segment(length: Column, number: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of a segment; the last ones take what is left over."""
-    base, over = F.floor(length / (EDITS + 1)), length % (EDITS + 1)
-    longer = F.greatest(F.lit(0), over - (EDITS + 1 - number))
-    return base * number + longer, base + F.when(over > EDITS - number, 1).otherwise(0)
+def segment_size(length: Column) -> Column:
+    """Length of the segments; steps of about an eighth let similar lengths share it."""
+    step = F.pow(F.lit(2), F.floor(F.log2(length)) - 3)
+    return F.floor((length - length % step) / 3).cast("int")
 
 
-def probes(line: Column, length: Column) -> list[Column]:
-    """Keys to look up for lines that are as long as this or up to ``EDITS`` shorter.
+def index_keys(line: Column, length: Column) -> Column:
+    """The keys under which a line is found: its start, middle and end."""
+    size = segment_size(length)
+    return F.array(*[_key(i, F.substring(line, start + 1, size)) for i, start in enumerate((F.lit(0), size, length - size))])
 
-    With ``i`` edits before a segment and the rest after it, its shift lies
-    within ``i`` of 0 and within the rest of the difference in length.
-    """
-    keys = []
-    for shorter in range(EDITS + 1):
-        for number in range(EDITS + 1):
-            start, size = segment(length - shorter, number)
-            after = EDITS - number
-            for shift in range(max(-number, shorter - after), min(number, shorter + after) + 1):
-                keys.append(_key(number, length - shorter, F.substring(line, start + shift + 1, size)))
-    return keys
 
+def probe_keys(line: Column, length: Column) -> Column:
+    """The keys to look up for lines as long as this or up to two characters shorter."""
+
+    def keys(size: Column) -> Column:
+        middle = [_key(1, F.substring(line, size + 1 + shift, size)) for shift in (-1, 0, 1)]
+        return F.array(_key(0, F.substring(line, F.lit(1), size)), *middle, _key(2, F.substring(line, length - size + 1, size)))
 
-def index_keys(line: Column, length: Column) -> list[Column]:
-    """The keys under which a line is found: its own segments."""
-    parts = [(number, *segment(length, number)) for number in range(EDITS + 1)]
-    return [_key(number, length, F.substring(line, start + 1, size)) for number, start, size in parts]
+    size, smaller = segment_size(length), segment_size(length - EDITS)
+    return F.when(size == smaller, keys(size)).otherwise(F.concat(keys(size), keys(smaller)))
 
 
-def _key(number: int, length: Column, part: Column) -> Column:
-    return F.xxhash64(F.lit(number), length, part)
+def _key(number: int, part: Column) -> Column:
+    return F.xxhash64(F.lit(number), part)
 
 
-def _letter_counts(line: Column) -> Column:
-    """How often each of eight frequent letters occurs, modulo 256, as bytes of a long."""
-    counts = [F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]
-    return reduce(lambda a, b: a.bitwiseOR(b), [F.shiftleft((n % 256).cast("long"), 8 * i) for i, n in enumerate(counts)])
+def _measures(line: Column) -> Column:
+    """The length and the counts of seven frequent letters, modulo 256, as bytes of a long."""
+    length = F.length(line)
+    values = [length, *[length - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]]
+    return reduce(lambda a, b: a.bitwiseOR(b), [F.shiftleft((n % 256).cast("long"), 8 * i) for i, n in enumerate(values)])
 
 
-def _letters_close(a: Column, b: Column) -> Column:
-    """An edit changes two counts by one at most."""
+def _measures_close(a: Column, b: Column) -> Column:
+    """An edit changes two of the measures by one at most."""
 
     def apart(i: int) -> Column:
         change = F.pmod(F.shiftright(a, 8 * i).bitwiseAND(255) - F.shiftright(b, 8 * i).bitwiseAND(255), F.lit(256))
         return F.least(change, 256 - change)
 
-    return reduce(lambda x, y: x + y, [apart(i) for i in range(len(LETTERS))]) <= 2 * EDITS
+    return reduce(lambda x, y: x + y, [apart(i) for i in range(len(LETTERS) + 1)]) <= 2 * EDITS
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs of different lines at most ``EDITS`` edits apart, as ``node`` and ``root``.
 
-    ``lines`` has ``node``, a unique long, and ``line``, no text twice.
+    ``lines`` has ``line``, at least ``SHORTEST`` characters long; lines may
+    repeat. Their hashes (``xxhash64``) stand for them in the result.
     """
-    measured = lines.select("node", "line", F.length("line").alias("length"), _letter_counts(F.col("line")).alias("letters"))
-    line, length = F.col("line"), F.col("length")
-    index = measured.select(F.explode(F.array(*index_keys(line, length))).alias("key"), F.col("node").alias("root"), F.col("letters").alias("found"))
-    asked = measured.select(F.explode(F.array(*probes(line, length))).alias("key"), "node", "letters")
-    met = asked.join(index, "key").where((F.col("node") != F.col("root")) & _letters_close(F.col("letters"), F.col("found")))
-    pairs = met.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")).distinct()
-    other = lines.select(F.col("node").alias("root"), F.col("line").alias("other"))
+    line, length = F.col("line"), F.length("line")
+    measured = [F.xxhash64("line").alias("node"), _measures(line).alias("measures")]
+    index = lines.select(F.explode(index_keys(line, length)).alias("key"), *measured).distinct()
+    index = index.withColumnsRenamed({"node": "root", "measures": "found"})
+    asked = lines.select(F.explode(probe_keys(line, length)).alias("key"), *measured)
+    met = asked.join(index, "key").where((F.col("node") != F.col("root")) & _measures_close(F.col("measures"), F.col("found")))
+    pairs = stored(met.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")).distinct(), "line-pairs")
+    wanted = pairs.select("node").union(pairs.select("root")).distinct()
+    texts = lines.select(F.xxhash64("line").alias("node"), "line").join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    texts = stored(texts, "line-texts")
+    other = texts.select(F.col("node").alias("root"), F.col("line").alias("other"))
     apart = F.levenshtein(F.col("line"), F.col("other"), EDITS)  # -1 beyond the limit
-    return pairs.join(lines, "node").join(other, "root").where(apart >= 0).select("node", "root")
+    return pairs.join(texts, "node").join(other, "root").where(apart >= 0).select("node", "root")
 
 
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -95,27 +98,19 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     array of line numbers from 0; documents that keep all lines are left out.
     """
     split = docs.select(document_key(id, text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("number", "line"))
-    long = split.where(F.length("line") >= SHORTEST)
-    # Two hashes, as one would confuse different lines in a very large corpus.
-    same = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), F.reverse("line")).alias("b"))
-    places = long.select(same.alias("same"), F.struct("doc", "number").alias("place"), "line")
-    distinct = stored(
-        places.groupBy("same")
-        .agg(F.min(F.struct("place", "line")).alias("first"), F.count(F.lit(1)).alias("copies"))
-        .select(F.monotonically_increasing_id().alias("node"), "same", "first.place", "first.line", "copies"),
-        "distinct-lines",
-    )
-    groups = components(stored(similar_lines(distinct.select("node", "line")), "similar-lines"))
-    grouped = distinct.select("node", "same", "place", "copies").join(groups, "node", "left")
-    alike = grouped.where("component is not null").groupBy("component").agg(F.min("place").alias("lowest"))
-    repeated = (
-        grouped.where("copies > 1 or component is not null")
-        .join(alike, "component", "left")
-        .select("same", F.coalesce("lowest", "place").alias("first"))
+    lines = split.where(F.length("line") >= SHORTEST)
+    # A second hash, as one alone would confuse different lines in a very large corpus.
+    places = stored(
+        lines.select(F.xxhash64("line").alias("node"), F.xxhash64(F.lit(1), "line").alias("check"), F.struct("doc", "number").alias("place")),
+        "line-places",
     )
+    groups = components(stored(similar_lines(lines.select("line")), "similar-lines"))
+    equal = places.groupBy("node", "check").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
+    grouped = equal.join(groups, "node", "left").where("copies > 1 or component is not null")
+    alike = grouped.where("component is not null").groupBy("component").agg(F.min("first").alias("lowest"))
+    repeated = grouped.join(alike, "component", "left").select("node", "check", F.coalesce("lowest", "first").alias("first"))
     return (
-        places.select("same", "place")
-        .join(repeated, "same")
+        places.join(repeated, ["node", "check"])
         .where("place != first")
         .groupBy("place.doc")
         .agg(F.collect_set("place.number").alias("repeated"))
