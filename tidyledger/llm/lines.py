@@ -22,7 +22,7 @@ from tidyledger.llm.blocks import components, stored
 
 EDITS = 2
 SHORTEST = 20  # characters; shorter lines are never touched
-LETTERS = "etaonis"
+LETTERS = "etaonisrhldcumf"
 
 
 def segment_size(length: Column) -> Column:
@@ -53,18 +53,18 @@ def _key(number: int, part: Column) -> Column:
 
 
 def _measures(line: Column) -> Column:
-    """The length and the counts of seven frequent letters, modulo 256, as bytes of a long."""
+    """The length and the counts of fifteen frequent letters, modulo 16, in four bits each."""
     length = F.length(line)
     values = [length, *[length - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]]
-    return reduce(lambda a, b: a.bitwiseOR(b), [F.shiftleft((n % 256).cast("long"), 8 * i) for i, n in enumerate(values)])
+    return reduce(lambda a, b: a.bitwiseOR(b), [F.shiftleft((n % 16).cast("long"), 4 * i) for i, n in enumerate(values)])
 
 
 def _measures_close(a: Column, b: Column) -> Column:
     """An edit changes two of the measures by one at most."""
 
     def apart(i: int) -> Column:
-        change = F.pmod(F.shiftright(a, 8 * i).bitwiseAND(255) - F.shiftright(b, 8 * i).bitwiseAND(255), F.lit(256))
-        return F.least(change, 256 - change)
+        change = (F.shiftright(a, 4 * i) - F.shiftright(b, 4 * i)).bitwiseAND(15)
+        return F.least(change, 16 - change)
 
     return reduce(lambda x, y: x + y, [apart(i) for i in range(len(LETTERS) + 1)]) <= 2 * EDITS
 
@@ -77,9 +77,10 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     """
     line, length = F.col("line"), F.length("line")
     measured = [F.xxhash64("line").alias("node"), _measures(line).alias("measures")]
-    index = lines.select(F.explode(index_keys(line, length)).alias("key"), *measured).distinct()
-    index = index.withColumnsRenamed({"node": "root", "measures": "found"})
-    asked = lines.select(F.explode(probe_keys(line, length)).alias("key"), *measured)
+    # The measures are taken before the keys are exploded, once per line.
+    index = lines.select(index_keys(line, length).alias("keys"), *measured)
+    index = index.select(F.explode("keys").alias("key"), F.col("node").alias("root"), F.col("measures").alias("found")).distinct()
+    asked = lines.select(probe_keys(line, length).alias("keys"), *measured).select(F.explode("keys").alias("key"), "node", "measures")
     met = asked.join(index, "key").where((F.col("node") != F.col("root")) & _measures_close(F.col("measures"), F.col("found")))
     pairs = stored(met.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")).distinct(), "line-pairs")
     wanted = pairs.select("node").union(pairs.select("root")).distinct()
