@@ -63,7 +63,7 @@ def _measures_close(a: Column, b: Column) -> Column:
     """An edit changes two of the measures by one at most."""
 
     def apart(i: int) -> Column:
-        change = (F.shiftright(a, 4 * i) - F.shiftright(b, 4 * i)).bitwiseAND(15)
+        change = F.pmod(F.shiftright(a, 4 * i).bitwiseAND(15) - F.shiftright(b, 4 * i).bitwiseAND(15), F.lit(16))
         return F.least(change, 16 - change)
 
     return reduce(lambda x, y: x + y, [apart(i) for i in range(len(LETTERS) + 1)]) <= 2 * EDITS
