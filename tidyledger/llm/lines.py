@@ -54,19 +54,22 @@ def _key(number: int, part: Column) -> Column:
 
 def _measures(line: Column) -> Column:
     """The length and the counts of fifteen frequent letters, modulo 16, in four bits each."""
-    length = F.length(line)
-    values = [length, *[length - F.length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]]
+    size = F.octet_length(line)
+    values = [F.length(line), *[size - F.octet_length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]]
     return reduce(lambda a, b: a.bitwiseOR(b), [F.shiftleft((n % 16).cast("long"), 4 * i) for i, n in enumerate(values)])
 
 
-def _measures_close(a: Column, b: Column) -> Column:
-    """An edit changes two of the measures by one at most."""
+def _may_match(asked: Column, found: Column) -> Column:
+    """Whether the line found can be within reach, and is not the longer one.
 
-    def apart(i: int) -> Column:
-        change = F.pmod(F.shiftright(a, 4 * i).bitwiseAND(15) - F.shiftright(b, 4 * i).bitwiseAND(15), F.lit(16))
-        return F.least(change, 16 - change)
+    An edit changes two of the measures by one at most.
+    """
+
+    def change(i: int) -> Column:
+        return F.pmod(F.shiftright(asked, 4 * i).bitwiseAND(15) - F.shiftright(found, 4 * i).bitwiseAND(15), F.lit(16))
 
-    return reduce(lambda x, y: x + y, [apart(i) for i in range(len(LETTERS) + 1)]) <= 2 * EDITS
+    apart = [F.least(change(i), 16 - change(i)) for i in range(len(LETTERS) + 1)]
+    return (change(0) <= EDITS) & (reduce(lambda x, y: x + y, apart) <= 2 * EDITS)
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
@@ -76,12 +79,14 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     repeat. Their hashes (``xxhash64``) stand for them in the result.
     """
     line, length = F.col("line"), F.length("line")
-    measured = [F.xxhash64("line").alias("node"), _measures(line).alias("measures")]
-    # The measures are taken before the keys are exploded, once per line.
-    index = lines.select(index_keys(line, length).alias("keys"), *measured)
-    index = index.select(F.explode("keys").alias("key"), F.col("node").alias("root"), F.col("measures").alias("found")).distinct()
-    asked = lines.select(probe_keys(line, length).alias("keys"), *measured).select(F.explode("keys").alias("key"), "node", "measures")
-    met = asked.join(index, "key").where((F.col("node") != F.col("root")) & _measures_close(F.col("measures"), F.col("found")))
+    keyed = lines.select(
+        F.xxhash64("line").alias("node"), _measures(line).alias("measures"),
+        index_keys(line, length).alias("found_by"), probe_keys(line, length).alias("asks"),
+    )
+    keyed = stored(keyed, "line-keys")
+    index = keyed.select(F.explode("found_by").alias("key"), F.col("node").alias("root"), F.col("measures").alias("found")).distinct()
+    asked = keyed.select(F.explode("asks").alias("key"), "node", "measures")
+    met = asked.join(index, "key").where((F.col("node") != F.col("root")) & _may_match(F.col("measures"), F.col("found")))
     pairs = stored(met.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")).distinct(), "line-pairs")
     wanted = pairs.select("node").union(pairs.select("root")).distinct()
     texts = lines.select(F.xxhash64("line").alias("node"), "line").join(wanted, "node", "left_semi").dropDuplicates(["node"])
