@@ -6,8 +6,11 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tidyledger.functions.dates import parse_text_timestamp
+from tidyledger.functions.numbers import parse_text_id, parse_text_price
 from tidyledger.operators.columns import add_columns, drop_columns, update_columns
 from tidyledger.operators.dedup import find_duplicates, remove_duplicates
 from tidyledger.operators.impute import backfill_from_peers, match_peers
@@ -193,3 +196,27 @@ def test_by_year_layout_and_refusal(spark, f1, tmp_path):
     with pytest.raises(AnalysisException):
         write_by_year(cleaned, target)
     assert sorted(map(tuple, spark.read.parquet(target).drop("sale_year").collect())) == EXPECTED
+
+
+def test_stored_column_names_are_checked(spark, tmp_path):
+    schema = T.StructType([T.StructField("UniqueID", T.LongType()), T.StructField("ParcelID", T.StringType())])
+    made_up = spark.createDataFrame([(7, "p")], "`UniqueID ` long, ParcelID string")
+    made_up.write.parquet(str(tmp_path / "blank"))
+    assert scan_table(spark, path=str(tmp_path / "blank"), schema=schema).first()["UniqueID"] == 7
+    made_up.withColumn("UniqueID", F.lit(1)).write.parquet(str(tmp_path / "both"))
+    made_up.drop("ParcelID").write.parquet(str(tmp_path / "missing"))
+    for name in ("both", "missing"):
+        with pytest.raises(ValueError):
+            scan_table(spark, path=str(tmp_path / name), schema=schema)
+
+
+def test_text_values_must_match_to_the_end(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        row = spark.createDataFrame([("123\n", "2014-03-09 02:30:00", "2015-02-30")], "a string, b string, c string").select(
+            parse_text_id("a"), parse_text_price("a"), parse_text_timestamp("b").cast("string"), parse_text_timestamp("c")
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == (None, None, "2014-03-09 02:30:00", None)

@@ -3,25 +3,20 @@ accuracy of the models, and the weights' basic laws."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from tidyledger.plans import learning
 from tidyledger.sources.tables import read_table
 
 
-def test_candidate_pairs_are_sorted_neighbours(spark, tiny_dir):
-    df = read_table(spark, tiny_dir, "housing")
-    got = {tuple(r) for r in learning.candidate_pairs(df).collect()}
-    earliest = dt.datetime.min
-    rows = sorted(
-        (r["ParcelID"] is None, r["ParcelID"] or "", r["SaleDate"] is None, r["SaleDate"] or earliest, r["UniqueID"])
-        for r in df.select("ParcelID", "SaleDate", "UniqueID").collect()
-    )
-    ids = [t[4] for t in rows]
-    expected = {(ids[i], ids[i + k]) for i in range(len(ids)) for k in range(1, 4) if i + k < len(ids)}
-    assert got == expected
+def test_every_duplicate_group_is_linked(spark, small_dir):
+    df = read_table(spark, small_dir, "housing")
+    linked = {(r["left_id"], r["right_id"]) for r in learning.candidate_pairs(df).collect()}
+    assert len(linked) <= 3 * df.count()
+    keys = ["ParcelID", F.col("SaleDate").cast("date"), "SalePrice"]
+    groups = df.dropna(subset=["ParcelID", "SaleDate", "SalePrice"]).groupBy(*keys).agg(F.collect_set("UniqueID").alias("ids"))
+    for ids in (sorted(group["ids"]) for group in groups.where("size(ids) > 1").collect()):
+        assert all((ids[0], other) in linked for other in ids[1:])
 
 
 def test_pair_classifier_beats_majority_on_held_out_reviews(spark, small_dir):
@@ -32,7 +27,7 @@ def test_pair_classifier_beats_majority_on_held_out_reviews(spark, small_dir):
     scored = model.transform(test)
     accuracy = scored.where(F.col("prediction") == F.col("label")).count() / scored.count()
     majority = max(test.where("label = 1").count(), test.where("label = 0").count()) / test.count()
-    assert accuracy >= majority
+    assert accuracy > majority
 
 
 def test_flag_model_beats_majority_on_held_out_rows(spark, small_dir):
@@ -41,7 +36,7 @@ def test_flag_model_beats_majority_on_held_out_rows(spark, small_dir):
     scored = learning.flag_model_pipeline().fit(train).transform(test)
     accuracy = scored.where(F.col("prediction") == F.col("label")).count() / scored.count()
     majority = max(test.where("label = 1").count(), test.where("label = 0").count()) / test.count()
-    assert accuracy >= majority
+    assert accuracy > majority
 
 
 def test_imputation_covers_exactly_unreadable_flags(spark, small_dir):

@@ -10,10 +10,10 @@ from tidyledger.functions.text import col_of
 # Date layouts accepted in text sale dates, each with the shape its text must
 # have before it is parsed (Spark's parser alone is lenient about widths).
 TEXT_DATE_LAYOUTS = [
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
-    (r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$", "MMMM d, yyyy"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z", "yyyy-MM-dd HH:mm:ss"),
+    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "MM/dd/yyyy"),
+    (r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\z", "MMMM d, yyyy"),
 ]
 
 
@@ -41,8 +41,12 @@ def parse_text_timestamp(c: str | Column) -> Column:
     s = F.trim(col_of(c))
     result = None
     for shape, layout in TEXT_DATE_LAYOUTS:
-        text = F.initcap(F.lower(s)) if "MMMM" in layout else s
-        parsed = F.try_to_timestamp(text, F.lit(layout)).cast("timestamp_ntz")
+        if layout.startswith("yyyy"):
+            # A cast reads ISO text without a zone, so clock changes don't move it.
+            parsed = s.try_cast("timestamp_ntz")
+        else:
+            text = F.initcap(F.lower(s)) if "MMMM" in layout else s
+            parsed = F.try_to_timestamp(text, F.lit(layout)).cast("date").cast("timestamp_ntz")
         branch = F.when(s.rlike(shape), parsed)
         result = branch if result is None else F.coalesce(result, branch)
     return result

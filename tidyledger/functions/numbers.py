@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tidyledger.functions.text import col_of
 
 # A non-negative decimal number once blanks, one leading '$' and commas are gone.
-PRICE_SHAPE = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PRICE_SHAPE = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A sale id written as plain ASCII digits that fit in a bigint.
-ID_SHAPE = r"^[0-9]{1,18}$"
+ID_SHAPE = r"^[0-9]{1,18}\z"
 
 
 def price_text_digits(c: str | Column) -> Column:

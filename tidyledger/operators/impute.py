@@ -83,3 +83,15 @@ def match_peers(df: DataFrame, col: str, keys: list[str], id_col: str) -> DataFr
     return a.join(b, cond, "inner").withColumn(
         "fill", F.coalesce(F.col(f"a_{col}"), F.col(f"b_{col}"))
     )
+
+
+def peer_value_counts(df: DataFrame, col: str, keys: list[str], missing: str, into: str) -> DataFrame:
+    """For each key with rows missing ``col``, the values that its other rows offer.
+
+    One row per key and value, with the number of rows missing one
+    (``missing``) and carrying this one (``into``). Grows with the table, where
+    :func:`match_peers` grows with the square of a busy key.
+    """
+    counts = df.where(_keys_present(keys)).groupBy(*keys, col).agg(F.count(F.lit(1)).alias(into))
+    gaps = counts.where(F.col(col).isNull()).select(*keys, F.col(into).alias(missing))
+    return counts.where(F.col(col).isNotNull()).join(gaps, keys).select(*keys, col, missing, into)

@@ -19,7 +19,6 @@ from tidyledger.functions.text import (
     loose_key,
     part_from_right,
 )
-from tidyledger.operators.joins import join_small
 
 
 def truncate_to_day(df: DataFrame, col: str) -> DataFrame:
@@ -120,9 +119,7 @@ def recode_from_table(df: DataFrame, value_map: DataFrame) -> DataFrame:
     NULL included, stay; a replaced value is not looked up again.
 
     Each named column is recoded with a left join against that column's
-    entries. Entries are broadcast when their measured row count is small,
-    so the sale table is not shuffled; a large lookup falls back to a
-    shuffled join.
+    entries; adaptive execution broadcasts them where they are small.
     Only the names of columns to recode reach the driver, never the entries.
     """
     kinds = dict(df.dtypes)
@@ -142,7 +139,7 @@ def recode_from_table(df: DataFrame, value_map: DataFrame) -> DataFrame:
             .withColumnRenamed("raw_value", "__raw")
         )
         out = (
-            join_small(out, entries, out[c] == entries["__raw"], "left")
+            out.join(entries, out[c] == entries["__raw"], "left")
             .withColumn(c, F.coalesce(F.col("__clean"), F.col(c)))
             .drop("__raw", "__clean")
         )

@@ -34,7 +34,7 @@ from tidyledger.operators.dedup import (
     remove_duplicates,
     removed_lineage,
 )
-from tidyledger.operators.impute import match_peers, peer_values
+from tidyledger.operators.impute import peer_value_counts, peer_values
 from tidyledger.operators.normalize import recode_from_table, recode_values
 from tidyledger.plans.cleaning import (
     SOLD_AS_VACANT_CODES,
@@ -141,16 +141,9 @@ def missing_property_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return filter_missing(housing(spark, folder), "PropertyAddress")
 
 
-def address_donor_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return match_peers(housing(spark, folder), "PropertyAddress", ["ParcelID"], "UniqueID").select(
-        "a_UniqueID",
-        "a_ParcelID",
-        "a_PropertyAddress",
-        "b_UniqueID",
-        "b_ParcelID",
-        "b_PropertyAddress",
-        "fill",
-    )
+def address_donor_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The addresses that each parcel with missing ones could take, and how many of its sales carry each."""
+    return peer_value_counts(housing(spark, folder), "PropertyAddress", ["ParcelID"], missing="missing", into="donors")
 
 
 def sold_as_vacant_counts(spark: SparkSession, folder: str) -> DataFrame:

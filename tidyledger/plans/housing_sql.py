@@ -110,12 +110,13 @@ FROM housing AS h""",
     "split_owner_address": f"SELECT *, {_part(2)} AS OwnerAuxCity, {_part(3)} AS OwnerAuxAddress, {_part(1)} AS OwnerAuxState FROM housing",
     "drop_unused_columns": "SELECT * EXCLUDE (PropertyAddress, TaxDistrict, OwnerAddress, SaleDate) FROM housing",
     "missing_property_addresses": "SELECT * FROM housing WHERE PropertyAddress IS NULL",
-    "address_donor_pairs": """
-SELECT a.UniqueID AS a_UniqueID, a.ParcelID AS a_ParcelID, a.PropertyAddress AS a_PropertyAddress,
-       b.UniqueID AS b_UniqueID, b.ParcelID AS b_ParcelID, b.PropertyAddress AS b_PropertyAddress,
-       coalesce(a.PropertyAddress, b.PropertyAddress) AS fill
-FROM housing AS a JOIN housing AS b ON a.ParcelID = b.ParcelID AND a.UniqueID <> b.UniqueID
-WHERE a.PropertyAddress IS NULL""",
+    "address_donor_counts": """
+SELECT ParcelID, PropertyAddress, missing, count(*) AS donors
+FROM housing JOIN (
+  SELECT ParcelID, count(*) AS missing FROM housing WHERE PropertyAddress IS NULL GROUP BY ParcelID
+) USING (ParcelID)
+WHERE PropertyAddress IS NOT NULL
+GROUP BY ParcelID, PropertyAddress, missing""",
     "sold_as_vacant_counts": "SELECT SoldAsVacant, count(SoldAsVacant) AS n FROM housing GROUP BY SoldAsVacant ORDER BY n",
     "land_use_value_counts": "SELECT LandUse, count(LandUse) AS n FROM housing GROUP BY LandUse ORDER BY n",
     "sold_as_vacant_recode_preview": f"SELECT UniqueID, SoldAsVacant, {RECODE} AS recoded FROM housing",

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyledger.functions.text import loose_key, normalized_text
-from tidyledger.operators.linkage import compare_fields, estimate_weights, neighbourhood_pairs
+from tidyledger.operators.linkage import compare_fields, estimate_weights, key_pairs
 from tidyledger.sources.tables import read_table
 
 
@@ -34,19 +34,15 @@ def linkage_fields() -> dict:
     }
 
 
-NEIGHBOURS = 3
-
-
 def housing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "housing")
 
 
 def candidate_pairs(df: DataFrame) -> DataFrame:
-    """Each sale paired with its next ``NEIGHBOURS`` sales in (parcel, date)
-    order over the whole table; linear in the table size."""
-    return neighbourhood_pairs(
-        df.withColumn("__block", F.lit(1)), "UniqueID", ["__block"], ["ParcelID", "SaleDate"], NEIGHBOURS
-    )
+    """Sales under one deed, of one parcel with equal day and price, or of one
+    parcel at all, each paired with the lowest id of its group."""
+    parcel, day = F.col("ParcelID"), F.col("SaleDate").cast("date")
+    return key_pairs(df, "UniqueID", [[F.col("LegalReference")], [parcel, day, F.col("SalePrice")], [parcel]])
 
 
 def record_linkage_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +51,7 @@ def record_linkage_weights(spark: SparkSession, folder: str) -> DataFrame:
     df = housing(spark, folder)
     fields = linkage_fields()
     comparisons = compare_fields(candidate_pairs(df), df, "UniqueID", fields)
-    estimates, share, rounds = estimate_weights(comparisons, list(fields))
-    pairs = comparisons.count()
+    estimates, share, rounds, pairs = estimate_weights(comparisons, list(fields))
     rows = [
         (
             name,

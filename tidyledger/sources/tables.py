@@ -1,13 +1,13 @@
 """Declared schemas of the sale tables and the readers that use them.
 
-Tables are always read with an explicit schema: no inference pass over the
-files, and a file whose columns drift fails loudly instead of silently
-changing types downstream.
+The stored column names are checked first and then brought to the declared
+schema, so a misspelt or missing column fails instead of reading as NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Business columns shared by the sale table, the change log and the feed.
@@ -134,19 +134,23 @@ def scan_table(
     """Read a whole table by catalog name or Parquet path, with checked names.
 
     Give exactly one of ``table`` (``catalog.db.table`` or a view name) or
-    ``path``. With ``schema`` the files are read by that declared schema.
-    Column names lose surrounding blanks; a collision raises.
+    ``path``. Column names lose surrounding blanks; a collision raises. With
+    ``schema`` the result has its columns and types, and a column that the
+    stored table lacks raises.
     """
     if (table is None) == (path is None):
         raise ValueError("give exactly one of table= or path=")
     if table is not None:
         df = spark.table(table)
     else:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(path)
-    return strip_column_names(df)
+        df = spark.read.parquet(path)
+    df = strip_column_names(df)
+    if schema is None:
+        return df
+    missing = [field.name for field in schema if field.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+    return df.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
