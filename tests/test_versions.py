@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from tests.conftest import canonical
 from tidyledger.session import fresh_path
 from tidyledger.sources.sinks import VersionedTable
@@ -38,3 +40,19 @@ def test_replayed_batch_changes_nothing(spark, tiny_dir):
     again = FeedState(spark, state.root)
     assert canonical(tuple(r) for r in again.current.read(CURRENT_SCHEMA).collect()) == before
     assert canonical(tuple(r) for r in again.flag_counts().collect()) == flags
+
+
+def test_interrupted_commits_are_repeated(spark, tiny_dir):
+    feed = read_table(spark, tiny_dir, "sale_feed")
+    state = FeedState(spark, fresh_path(spark, "interrupted"))
+    # What writes that stopped halfway leave: log folders and data folders without a finished file.
+    for table in (state.current, state.late, state.daily, state.flags, state.alerts, state.clean, state.invalid):
+        for left in ("_log/000000000000", "_log/000000000000-x/_temporary/0", "data/v000000000000-x/_temporary/0"):
+            os.makedirs(f"{table.root.removeprefix('file:')}/{left}")
+    FeedProcessor(state)(feed, 0)
+    FeedProcessor(state)(feed, 1)
+    again, whole = FeedState(spark, state.root), FeedState(spark, fresh_path(spark, "uninterrupted"))
+    FeedProcessor(whole)(feed, 0)
+    for name in ("typed", "late_arrivals", "daily_totals", "flag_counts", "duplicate_alerts", "cleaned", "quarantine"):
+        got, expected = (canonical(tuple(r) for r in getattr(s, name)().collect()) for s in (again, whole))
+        assert got == expected and expected, name

@@ -68,8 +68,12 @@ class VersionedTable:
                     .option("recursiveFileLookup", "true")
                     .json(f"{self.root}/_log")
                 )
-                self._known = [(r["version"], r["path"]) for r in log.orderBy("version").collect()]
-            except AnalysisException:
+                # Where a commit was repeated, any one entry stands for its version.
+                entries = log.groupBy("version").agg(F.min("path").alias("path"))
+                self._known = [(r["version"], r["path"]) for r in entries.orderBy("version").collect()]
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._known = []
         return [{"version": v, "path": p} for v, p in self._known]
 
@@ -112,6 +116,11 @@ class VersionedTable:
             return self.base
         return self.spark.createDataFrame([], schema)
 
+    def read_all(self, schema, before: int | None = None) -> DataFrame:
+        """The rows of all versions together, or of those older than ``before``."""
+        paths = [row["path"] for row in self._log() if before is None or row["version"] < before]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def commit(self, df: DataFrame, version: int) -> bool:
         """Store ``df`` as ``version``; False if that version already exists."""
         if self.path_of(version) is not None:
@@ -119,13 +128,8 @@ class VersionedTable:
         path = f"{self.root}/data/v{version:012d}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame([(version, path)], self._LOG_SCHEMA)
-        try:
-            entry.coalesce(1).write.mode("errorifexists").json(
-                f"{self.root}/_log/{version:012d}"
-            )
-        except AnalysisException:
-            self._known = None
-            return False
+        # A folder of its own: what an interrupted commit left behind is not in the way.
+        entry.coalesce(1).write.json(f"{self.root}/_log/{version:012d}-{uuid.uuid4().hex}")
         self._known = sorted(self._log_pairs() + [(version, path)])
         return True
 
