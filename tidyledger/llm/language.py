@@ -26,7 +26,7 @@ UNKNOWN = "und"
 START = "\u2581"  # marks the start of a word in the vocabulary
 ROUNDS = 2
 WORDS_HELD = 500_000  # scores a task remembers before it starts afresh
-WORD = re.compile(r"\S{1,32}")  # a longer run of characters counts as several words
+WORD = re.compile(r"[^\W\d_]{1,32}")  # letters; a longer run counts as several words
 
 
 def read_pieces(path: str) -> list[str]:
@@ -45,22 +45,31 @@ class PieceModel:
 
     def __init__(self, pieces: list[str], languages: list[str], counts: np.ndarray | None = None):
         self.languages, self.rows = languages, {piece: row for row, piece in enumerate(pieces)}
-        self.longest, self.other, self.none = max(map(len, pieces)), len(pieces), len(pieces) + 1
+        self.other, self.none = len(pieces), len(pieces) + 1
+        for piece in pieces:  # what longer pieces start with, so that a search knows when to stop
+            for end in range(1, len(piece)):
+                self.rows.setdefault(piece[:end], self.none)
         if counts is None:
             counts = np.ones((len(pieces) + 1, len(languages)))
         counts = counts + 0.1
         self.chances = np.vstack([counts / counts.sum(0), np.zeros(len(languages))])
 
-    def _arcs(self, words: list[str]) -> list[tuple[int, int, np.ndarray]]:
-        """Every stretch of equally long words, with the row of the piece that each word has there."""
-        arcs = []
-        for end in range(1, len(words[0]) + 1):
-            for start in range(max(0, end - self.longest), end):
-                missing = self.other if start == end - 1 else self.none
-                rows = np.fromiter(map(self.rows.get, [w[start:end] for w in words], repeat(missing)), np.int64, len(words))
-                if (rows != self.none).any():
-                    arcs.append((start, end, rows))
-        return arcs
+    def _arcs(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Stretches of equally long words that are pieces: start, end, which words, and the pieces' rows."""
+        for start in range(len(words[0])):
+            places = np.arange(len(words))
+            for end in range(start + 1, len(words[0]) + 1):
+                parts = [words[i][start:end] for i in places.tolist()]
+                rows = np.fromiter(map(self.rows.get, parts, repeat(-1)), np.int64, len(parts))
+                going = rows >= 0
+                if end == start + 1:
+                    rows[(rows < 0) | (rows == self.none)] = self.other
+                found = (rows >= 0) & (rows != self.none)
+                if found.any():
+                    yield start, end, places[found], rows[found]
+                places = places[going]
+                if not places.size:
+                    break
 
     def score(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language, summed over its segmentations."""
@@ -68,8 +77,8 @@ class PieceModel:
         for places, same in by_length(words):
             ways = np.zeros((len(same[0]) + 1, *scores[places].shape))
             ways[0] = 1
-            for start, end, rows in self._arcs(same):
-                ways[end] += ways[start] * self.chances[rows]
+            for start, end, which, rows in self._arcs(same):
+                ways[end, which] += ways[start, which] * self.chances[rows]
             scores[places] = np.log(ways[-1])
         return scores
 
@@ -77,15 +86,16 @@ class PieceModel:
         """How often each piece is expected in words that occur ``times`` in a language."""
         counts = np.zeros_like(self.chances)
         for places, same in by_length(words):
-            language, arcs = languages[places], self._arcs(same)
+            language, arcs = languages[places], list(self._arcs(same))
             ways, rest = np.zeros((2, len(same[0]) + 1, len(same)))
             ways[0] = rest[-1] = 1
-            for start, end, rows in arcs:
-                ways[end] += ways[start] * self.chances[rows, language]
-            for start, end, rows in reversed(arcs):
-                through = self.chances[rows, language] * rest[end]
-                rest[start] += through
-                np.add.at(counts, (rows, language), ways[start] * through / ways[-1] * times[places])
+            for start, end, which, rows in arcs:
+                ways[end, which] += ways[start, which] * self.chances[rows, language[which]]
+            share = times[places] / ways[-1]
+            for start, end, which, rows in reversed(arcs):
+                through = self.chances[rows, language[which]] * rest[end, which]
+                rest[start, which] += through
+                np.add.at(counts, (rows, language[which]), ways[start, which] * through * share[which])
         return counts[:-1]
 
 
