@@ -118,7 +118,7 @@ def test_similar_lines_equal_all_pairs(spark):
     expected = {frozenset((a, b)) for i, a in enumerate(texts) for b in texts[:i] if abs(len(a) - len(b)) < 3 and edits(a, b) < 3}
     df = spark.createDataFrame([(t,) for t in texts], "line string")
     named = {r["node"]: r["line"] for r in df.select(F.xxhash64("line").alias("node"), "line").collect()}
-    assert {frozenset((named[r["node"]], named[r["root"]])) for r in lines.similar_lines(df).collect()} == expected
+    assert {frozenset((named[r["node"]], named[r["root"]])) for r in lines.similar_lines(df, df.select(*lines.line_keys())).collect()} == expected
 
 
 def test_repeated_lines_go(docs, empty, spark):

@@ -72,18 +72,22 @@ def _may_match(asked: Column, found: Column) -> Column:
     return (change(0) <= EDITS) & (reduce(lambda x, y: x + y, apart) <= 2 * EDITS)
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
+def line_keys() -> list[Column]:
+    """What :func:`similar_lines` needs to know of each ``line``, with its hash as ``node``."""
+    line, length = F.col("line"), F.length("line")
+    return [
+        F.xxhash64("line").alias("node"), _measures(line).alias("measures"),
+        index_keys(line, length).alias("found_by"), probe_keys(line, length).alias("asks"),
+    ]
+
+
+def similar_lines(lines: DataFrame, keyed: DataFrame) -> DataFrame:
     """Pairs of different lines at most ``EDITS`` edits apart, as ``node`` and ``root``.
 
     ``lines`` has ``line``, at least ``SHORTEST`` characters long; lines may
-    repeat. Their hashes (``xxhash64``) stand for them in the result.
+    repeat. ``keyed`` has the :func:`line_keys` of the same lines, and is read
+    twice. The lines' hashes (``xxhash64``) stand for them in the result.
     """
-    line, length = F.col("line"), F.length("line")
-    keyed = lines.select(
-        F.xxhash64("line").alias("node"), _measures(line).alias("measures"),
-        index_keys(line, length).alias("found_by"), probe_keys(line, length).alias("asks"),
-    )
-    keyed = stored(keyed, "line-keys")
     index = keyed.select(F.explode("found_by").alias("key"), F.col("node").alias("root"), F.col("measures").alias("found")).distinct()
     asked = keyed.select(F.explode("asks").alias("key"), "node", "measures")
     met = asked.join(index, "key").where((F.col("node") != F.col("root")) & _may_match(F.col("measures"), F.col("found")))
@@ -106,11 +110,9 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     split = docs.select(document_key(id, text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("number", "line"))
     lines = split.where(F.length("line") >= SHORTEST)
     # A second hash, as one alone would confuse different lines in a very large corpus.
-    places = stored(
-        lines.select(F.xxhash64("line").alias("node"), F.xxhash64(F.lit(1), "line").alias("check"), F.struct("doc", "number").alias("place")),
-        "line-places",
-    )
-    groups = components(stored(similar_lines(lines.select("line")), "similar-lines"))
+    check, place = F.xxhash64(F.lit(1), "line").alias("check"), F.struct("doc", "number").alias("place")
+    places = stored(lines.select(check, place, *line_keys()), "line-places")
+    groups = components(stored(similar_lines(lines.select("line"), places), "similar-lines"))
     equal = places.groupBy("node", "check").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
     grouped = equal.join(groups, "node", "left").where("copies > 1 or component is not null")
     alike = grouped.where("component is not null").groupBy("component").agg(F.min("first").alias("lowest"))
