@@ -64,3 +64,14 @@ def test_nominal_prices_are_flagged(spark, small_dir):
     expected = raw.where(F.col("SalePrice") <= 100).select("UniqueID").collect()
     assert sorted(nominal) == sorted(expected)
     assert out.where("nominal AND reason <> 'nominal'").count() == 0
+    assert out.where("score IS NULL").count() == 0
+
+
+def test_mistyped_prices_rank_above_ordinary_sales(spark, small_dir):
+    df = read_table(spark, small_dir, "housing")
+    # Made-up typing errors: three zeros too many.
+    wrong = (F.col("UniqueID") % 97 == 0) & (F.col("SalePrice") > 10_000)
+    typed = df.withColumn("SalePrice", F.when(wrong, F.col("SalePrice") * 1000).otherwise(F.col("SalePrice")))
+    scores = learning.score_prices(typed).where("not nominal").join(df.select("UniqueID", wrong.alias("wrong")), "UniqueID")
+    lowest = scores.where("wrong").agg(F.min("score")).first()[0]
+    assert scores.where(~F.col("wrong") & (F.col("score") >= lowest)).count() < 0.01 * scores.count()

@@ -164,58 +164,77 @@ NOMINAL_PRICE = 100.0
 QUANTILE_ACCURACY = 10_000
 
 
-def _robust_z(df: DataFrame, value: str, groups: list[str], into: str) -> DataFrame:
-    """Add ``into``: (value - group median) / (1.4826 * group MAD), from
-    mergeable quantile sketches; NULL for groups without spread."""
-    med = df.groupBy(*groups).agg(F.percentile_approx(value, 0.5, QUANTILE_ACCURACY).alias("__med"))
-    with_med = df.join(med, groups, "left")
-    mad = with_med.groupBy(*groups).agg(
-        F.percentile_approx(F.abs(F.col(value) - F.col("__med")), 0.5, QUANTILE_ACCURACY).alias("__mad")
+# How many sales the spread of a land use counts for beside a group's own.
+USUAL_SALES = 20
+
+
+def _spreads(sales: DataFrame, value: str, groups: list[str]) -> DataFrame:
+    """Per group, the median of ``value``, the median distance from it and the
+    number of sales, from mergeable quantile sketches."""
+    medians = sales.groupBy(*groups).agg(F.percentile_approx(value, 0.5, QUANTILE_ACCURACY).alias("median"))
+    distance = F.abs(F.col(value) - F.col("median"))
+    return sales.join(medians, groups).groupBy(*groups).agg(
+        F.first("median").alias("median"),
+        F.percentile_approx(distance, 0.5, QUANTILE_ACCURACY).alias("spread"),
+        F.count(value).alias("sales"),
     )
-    scale = F.col("__mad") * F.lit(1.4826)
+
+
+def _robust_z(df: DataFrame, sales: DataFrame, value: str, groups: list[str], into: str) -> DataFrame:
+    """Add ``into``: the distance of ``value`` from its group's median, in
+    units of the group's spread; NULL where nothing varies.
+
+    The spread is averaged with that of the land use, which weighs as much as
+    ``USUAL_SALES`` sales, so two close prices don't make a third look extreme.
+    """
+    usual = _spreads(sales, value, ["LandUse"]).select("LandUse", F.col("spread").alias("usual"))
+    spread = (F.col("sales") * F.col("spread") + USUAL_SALES * F.col("usual")) / (F.col("sales") + USUAL_SALES)
     return (
-        with_med.join(mad, groups, "left")
-        .withColumn(into, F.when(scale > 0, (F.col(value) - F.col("__med")) / scale))
-        .drop("__med", "__mad")
+        df.join(_spreads(sales, value, groups), groups, "left")
+        .join(usual, "LandUse", "left")
+        .withColumn(into, F.when(spread > 0, (F.col(value) - F.col("median")) / (1.4826 * spread)))
+        .drop("median", "spread", "sales", "usual")
     )
 
 
-def sale_price_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every sale for how unusual its price is.
+def score_prices(df: DataFrame) -> DataFrame:
+    """Score every sale with a price for how unusual the price is.
 
     Log prices are compared, by robust z-scores, with other sales of the
     same land use and year, with other sales of the same parcel, and with
     the sale's own assessment (log price-to-value ratio within its land
-    use). ``score`` is the largest absolute z-score and ``reason`` names
-    it; ``nominal`` marks a price of at most 100 (reason 'nominal'), which
-    is a transfer rather than a market sale. Sales without a price are left
-    out.
+    use). A sale recorded more than once counts once in these comparisons.
+    ``score`` is the largest absolute z-score, 0 where there is nothing to
+    compare with, and ``reason`` names it; ``nominal`` marks a price of at
+    most 100 (reason 'nominal'), which is a transfer rather than a market
+    sale. Sales without a price are left out.
     """
-    df = housing(spark, folder).select(
-        "UniqueID", "ParcelID", "LandUse", "SaleDate", "SalePrice", "TotalValue"
-    )
-    df = df.withColumns(
-        {
-            "year": F.year("SaleDate"),
-            "log_price": F.when(F.col("SalePrice") > 0, F.log10("SalePrice")),
-            "log_ratio": F.when(
-                (F.col("SalePrice") > 0) & (F.col("TotalValue") > 0),
-                F.log10(F.col("SalePrice") / F.col("TotalValue")),
-            ),
-        }
-    )
-    df = _robust_z(df, "log_price", ["LandUse", "year"], "z_market")
-    df = _robust_z(df, "log_price", ["ParcelID"], "z_parcel")
-    df = _robust_z(df, "log_ratio", ["LandUse"], "z_assessment")
-    zs = {"market": F.abs("z_market"), "parcel": F.abs("z_parcel"), "assessment": F.abs("z_assessment")}
-    score = F.greatest(*zs.values())
-    reason = F.when(F.col("SalePrice") <= NOMINAL_PRICE, F.lit("nominal"))
-    for name, z in zs.items():
-        reason = reason.when(z == score, F.lit(name))
-    return df.where(F.col("SalePrice").isNotNull()).select(
+    log_price = F.log10(F.greatest(F.col("SalePrice"), F.lit(0)) + 1)
+    df = df.where(F.col("SalePrice").isNotNull()).select(
         "UniqueID",
+        "ParcelID",
+        F.coalesce("LandUse", F.lit("")).alias("LandUse"),
+        F.col("SaleDate").cast("date").alias("day"),
+        F.coalesce(F.year("SaleDate"), F.lit(0)).alias("year"),
         "SalePrice",
-        score.alias("score"),
-        reason.alias("reason"),
-        (F.col("SalePrice") <= NOMINAL_PRICE).alias("nominal"),
+        log_price.alias("log_price"),
+        F.when(F.col("TotalValue") > 0, log_price - F.log10("TotalValue")).alias("log_ratio"),
+    )
+    sales = df.dropDuplicates(["ParcelID", "day", "SalePrice"])
+    df = _robust_z(df, sales, "log_price", ["LandUse", "year"], "market")
+    df = _robust_z(df, sales, "log_price", ["ParcelID"], "parcel")
+    df = _robust_z(df, sales, "log_ratio", ["LandUse"], "assessment")
+    names = ["market", "parcel", "assessment"]
+    score = F.greatest(*[F.abs(name) for name in names])
+    nominal = F.col("SalePrice") <= NOMINAL_PRICE
+    reason = F.when(nominal, F.lit("nominal"))
+    for name in names:
+        reason = reason.when(F.abs(name) == score, F.lit(name))
+    return df.select(
+        "UniqueID", "SalePrice", F.coalesce(score, F.lit(0.0)).alias("score"), reason.alias("reason"), nominal.alias("nominal")
     )
+
+
+def sale_price_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every priced sale with its score, see :func:`score_prices`."""
+    return score_prices(housing(spark, folder))
