@@ -7,9 +7,10 @@ unified; duplicate sales are removed keeping the lowest id; the columns the
 split replaced are dropped. The order matters: day truncation and the
 address fill both change duplicate keys, so duplicates are found after them.
 
-The job is one lazy plan: one scan of the sale table (plus a two-column scan
-for the address donors), a shuffle of only the rows that need an address,
-and one shuffle on the five duplicate keys.
+The job is one lazy plan. It scans the sale table three times: for the rows
+that have an address, for those that need one, and, two columns only, for the
+addresses on offer. Only rows that need an address are shuffled to get it, and
+one shuffle follows on the five duplicate keys.
 """
 
 from __future__ import annotations

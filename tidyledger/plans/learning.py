@@ -203,7 +203,8 @@ def score_prices(df: DataFrame) -> DataFrame:
     Log prices are compared, by robust z-scores, with other sales of the
     same land use and year, with other sales of the same parcel, and with
     the sale's own assessment (log price-to-value ratio within its land
-    use). A sale recorded more than once counts once in these comparisons.
+    use). Nominal transfers are left out of what prices are compared with, and
+    a sale recorded more than once counts once.
     ``score`` is the largest absolute z-score, 0 where there is nothing to
     compare with, and ``reason`` names it; ``nominal`` marks a price of at
     most 100 (reason 'nominal'), which is a transfer rather than a market
@@ -220,13 +221,13 @@ def score_prices(df: DataFrame) -> DataFrame:
         log_price.alias("log_price"),
         F.when(F.col("TotalValue") > 0, log_price - F.log10("TotalValue")).alias("log_ratio"),
     )
-    sales = df.dropDuplicates(["ParcelID", "day", "SalePrice"])
+    nominal = F.col("SalePrice") <= NOMINAL_PRICE
+    sales = df.where(~nominal).dropDuplicates(["ParcelID", "day", "SalePrice"])
     df = _robust_z(df, sales, "log_price", ["LandUse", "year"], "market")
     df = _robust_z(df, sales, "log_price", ["ParcelID"], "parcel")
     df = _robust_z(df, sales, "log_ratio", ["LandUse"], "assessment")
     names = ["market", "parcel", "assessment"]
     score = F.greatest(*[F.abs(name) for name in names])
-    nominal = F.col("SalePrice") <= NOMINAL_PRICE
     reason = F.when(nominal, F.lit("nominal"))
     for name in names:
         reason = reason.when(F.abs(name) == score, F.lit(name))
