@@ -127,7 +127,13 @@ def test_repeated_lines_go(docs, empty, spark):
     assert out.columns == docs.columns and out.count() == docs.count()
     rows = [(1, "a first line of some length\nshort\nthe second line stays"), (2, "short\na first line of some lengths\nnew words in this line"), (3, None)]
     got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "short\nnew words in this line", 3: None}
+    assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "new words in this line", 3: None}
+
+
+def test_short_lines_go_only_if_equal(spark):
+    rows = [(1, "Read more\n\n---\n7"), (2, "Read mare\n\n---\nRead more\nRead more\n8"), (3, "Read more")]
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "Read mare\n\n---\n8", 3: ""}
 
 
 def test_languages_of_held_out_documents(spark, small_dir):

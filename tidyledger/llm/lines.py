@@ -8,7 +8,8 @@ character at most. So every line probes the index with five substrings. Pairs
 that meet are verified by Spark's edit distance, which stays within a band.
 
 Only hashes are shuffled for this; the text of a line is read again when it has
-met another.
+met another. In short lines two edits change too much, so these are removed only
+where they repeat exactly.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from tidyledger.llm.blocks import components, stored
 
 EDITS = 2
-SHORTEST = 20  # characters; shorter lines are never touched
+SHORTEST = 20  # characters; shorter lines are compared for equality only
+WORD = r"[\p{L}\p{N}]"  # lines without any, such as blank ones and rules, only divide a text
 LETTERS = "etaonisrhldcumf"
 
 
@@ -104,15 +106,17 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     """The lines to remove: all but the first of each group of equal or similar lines.
 
     First means the lowest ``id``, then the lowest line. Groups are transitive.
+    Lines under ``SHORTEST`` characters are grouped only with equal ones.
     Returns ``doc``, which :func:`document_key` gives, and ``repeated``, an
     array of line numbers from 0; documents that keep all lines are left out.
     """
     split = docs.select(document_key(id, text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("number", "line"))
-    lines = split.where(F.length("line") >= SHORTEST)
+    long = F.length("line") >= SHORTEST
+    lines = split.where(long | F.col("line").rlike(WORD))
     # A second hash, as one alone would confuse different lines in a very large corpus.
     check, place = F.xxhash64(F.lit(1), "line").alias("check"), F.struct("doc", "number").alias("place")
-    places = stored(lines.select(check, place, *line_keys()), "line-places")
-    groups = components(stored(similar_lines(lines.select("line"), places), "similar-lines"))
+    places = stored(lines.select(check, place, long.alias("long"), *line_keys()), "line-places")
+    groups = components(stored(similar_lines(split.where(long).select("line"), places.where("long")), "similar-lines"))
     equal = places.groupBy("node", "check").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
     grouped = equal.join(groups, "node", "left").where("copies > 1 or component is not null")
     alike = grouped.where("component is not null").groupBy("component").agg(F.min("first").alias("lowest"))
@@ -134,7 +138,7 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text")
     """Remove repeated lines from every text; all rows and columns stay.
 
     A text all of whose lines are repeated becomes empty, and a missing one
-    stays missing. Lines under ``SHORTEST`` characters are kept.
+    stays missing. Lines without a letter or digit are kept.
     """
     found = repeated_lines(docs, id, text).withColumnRenamed("doc", "key")
     rows = docs.select(F.struct(*docs.columns).alias("row"), document_key(id, text).alias("doc"))
