@@ -185,6 +185,18 @@ def test_mix_keeps_columns_and_limits(docs, empty):
     assert sorted(map(repr, mixed.collect())) == sorted(map(repr, mixing.mix_documents(docs, [1, 2, 3]).collect()))
 
 
+def test_mix_comes_in_drawn_order(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH", 2000)  # so that the mix covers several partitions
+    rows = [(i, "a" if i < 12 else "b", " ".join([f"w{i}"] * (128 if i % 3 else 256))) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    sized = docs.select(F.col("doc_id").alias("row"), "source", mixing.word_count(F.col("text")).alias("size"))
+    drawn = mixing.draw_mix(sized, mixing.weigh_sources(sized, [1, 1])).orderBy("shard", "slot", "offset").collect()
+    mixed = mixing.mix_documents(docs, [1, 1])
+    got = [(r["doc_id"], len(r["text"].split())) for r in mixed.collect()]
+    assert mixed.rdd.getNumPartitions() > 1 and got == [(r["row"], r["length"]) for r in drawn]
+    assert sum(a == b for a, b in zip(got, got[1:])) < 3 < len(got) - len(set(got))
+
+
 def test_cuts_are_the_best_possible():
     pick = random.Random(5)
     for _ in range(30):

@@ -4,7 +4,7 @@ Each source is one stream of words, cut into blocks of fixed length. Every
 output shard draws how many blocks it takes from each source; a source's draws
 are numbered through, and a pseudorandom permutation turns numbers into blocks,
 so that no block comes again before all others of its source have come. Blocks
-then join the documents that they cover.
+then join the documents that they cover, and the pieces are put in drawn order.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from tidyledger.operators.ranking import running_total
 BLOCK = 256  # words
 SHARDS = 64
 MOST = 3  # times that a source may be repeated
+STRETCH = 1 << 20  # words of the mix that a partition holds at least
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -113,9 +114,10 @@ def draw_mix(sized: DataFrame, sources: DataFrame, seed: int = 0) -> DataFrame:
     """Draw the mix as pieces of documents.
 
     ``sized`` has ``row`` (a unique id), ``source`` and ``size``; ``sources`` is
-    what :func:`weigh_sources` returns. Returns ``shard`` and ``slot``, the place
-    in the mix, and ``row``, ``start`` and ``length``, the words that stand
-    there. Documents without words take no part.
+    what :func:`weigh_sources` returns. Returns ``shard`` and ``slot``, the block's
+    place in the mix, ``position``, the same as a fraction of the mix, ``offset``,
+    the piece's place in the block, and ``row``, ``start`` and ``length``, the
+    words that stand there. Documents without words take no part.
     """
     spark, listed = sized.sparkSession, sources.orderBy("number").collect()
     blocks = [-(-source["source_size"] // BLOCK) for source in listed]
@@ -144,7 +146,7 @@ def draw_mix(sized: DataFrame, sources: DataFrame, seed: int = 0) -> DataFrame:
         .withColumn("draw", F.col("before") + F.col("place") - F.col("first"))
         .withColumn("turn", F.floor(F.col("draw") / F.col("blocks")))
         .select(
-            "shard", "slot", "number",
+            "shard", "slot", "number", ((F.col("shard") + F.col("slot") / F.col("slots")) / SHARDS).alias("position"),
             _permuted(F.col("draw") % F.col("blocks"), "blocks", F.xxhash64("number", "turn", F.lit(seed))).alias("block"),
         )
     )
@@ -156,7 +158,7 @@ def draw_mix(sized: DataFrame, sources: DataFrame, seed: int = 0) -> DataFrame:
     )
     start = F.greatest(F.col("block") * BLOCK, "begin")
     return slots.join(placed, ["number", "block"]).select(
-        "shard", "slot", "row", (start - F.col("begin")).alias("start"),
+        "shard", "slot", "position", (start - F.col("block") * BLOCK).alias("offset"), "row", (start - F.col("begin")).alias("start"),
         (F.least((F.col("block") + 1) * BLOCK, "end") - start).alias("length"),
     )
 
@@ -177,7 +179,8 @@ def mix_documents(docs: DataFrame, weights: list[float], source: str = "source",
     """Mix documents so that sources come near their targets.
 
     Returns rows with the columns of ``docs``, one for each piece of a document
-    that the mix takes, with the piece as ``text``. A source below its size
+    that the mix takes, with the piece as ``text``. They come in drawn order:
+    each partition holds one stretch of the mix. A source below its size
     loses words, one above it repeats. Documents without words are left out.
     Repeated ids, NULL sources and further columns need no care: rows are told
     apart by a number of their own.
@@ -190,7 +193,20 @@ def mix_documents(docs: DataFrame, weights: list[float], source: str = "source",
         "mixed-documents",
     )
     sized = rows.select("row", "source", "size")
-    pieces = draw_mix(sized, weigh_sources(sized, weights), seed)
-    taken = pieces.groupBy("row").agg(F.collect_list(F.struct("start", "length")).alias("pieces"))
-    cut = rows.join(taken, "row").withColumn("piece", F.explode(_cut(f"doc.{text}", "pieces")))
-    return cut.select(*[F.col("piece").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns])
+    sources = weigh_sources(sized, weights)
+    pieces = draw_mix(sized, sources, seed)
+    taken = pieces.groupBy("row").agg(
+        F.collect_list(F.struct("shard", "slot", "offset", "position", "start", "length")).alias("pieces")
+    )
+    both = F.arrays_zip(F.col("pieces").alias("place"), _cut(f"doc.{text}", "pieces").alias("text"))
+    cut = rows.join(taken, "row").withColumn("piece", F.explode(both))
+    columns = [F.col("piece.text").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns]
+    words = sources.agg(F.sum("source_size")).first()[0] or 0
+    # Blocks have one size, so their positions deal them evenly, without a sample.
+    parts = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + words // STRETCH)
+    return (
+        cut.select("piece.place", F.struct(*columns).alias("doc"))
+        .repartitionById(parts, F.floor(F.col("place.position") * parts).cast("int"))
+        .sortWithinPartitions("place.shard", "place.slot", "place.offset")
+        .select("doc.*")
+    )
