@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyledger.llm import lines, mixing, packing, quality, simhash
+from tidyledger.llm.blocks import stored
 from tidyledger.session import fresh_path
 from tidyledger.sources.tables import table_path
 
@@ -34,10 +35,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the document with the lowest id of each group of near-duplicates.
+
+    Rows are told apart by a number of their own, so one of several rows with
+    that id stays, and a document without an id stays if its group has no other.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("doc")), "numbered-documents")
+    row = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "number").alias("row")
+    groups = simhash.near_duplicates(rows.select(row, "doc.text"), id="row", shingle=3, distance=2)
+    first = groups.where("row = component_id").select("row.number")
+    return rows.join(first, "number", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
