@@ -251,3 +251,31 @@ def test_surrogates_keep_type_and_identity(spark, docs):
     assert surrogates.collisions(spark.createDataFrame([(text,), (new,)], "text string"), b"key").count() == 0
     rows = surrogates.replace_personal_data(docs, b"key").collect()
     assert Counter(r["text"] for r in rows) == Counter(r["text"] for r in docs.collect())
+
+
+def test_names_are_replaced_wherever_they_stand():
+    # Made-up people.
+    text = "Weber came. Prof. Dr. Anna Maria Weber met Frau Annegret von Holt. Weber's car, Webers Haus, WEBER; Annegret left, a weber did not."
+    new, found = surrogates.replace_all(text, b"key")
+    assert not re.search("Weber|WEBER|Maria|Anna|Annegret|Holt", new) and new.endswith("a weber did not.")
+    weber = new.split()[0]
+    assert new.count(weber) == 4 and weber.upper() in new and f"{weber}'s car, {weber}s Haus" in new
+    first = re.search(r"Frau (\S+) von", new)[1]
+    assert first.split("-")[0] in surrogates.WOMEN and f"; {first} left" in new
+    assert re.search(r"Herr (\w+)-", surrogates.replace_all("Herr Ottokar Holt", b"key")[0])[1] in surrogates.MEN
+    assert surrogates.replace_all("Dr. Holt Says The End. The end.", b"key")[0].endswith(" Says The End. The end.")
+
+
+def test_phone_formats():
+    # Made-up numbers.
+    numbers = ["+33 1 23 45 67 89", "+33123456789", "01 23 45 67 89", "01.23.45.67.89", "030 1234567", "(030) 123456", "0171/2345678",
+               "+49 (0)30 123456", "+34 612 34 56 78", "912 34 56 78", "612345678", "5551234567", "(555)123-4567", "555-123-4567"]
+    for number in numbers:
+        new, found = surrogates.replace_all(f"Call {number}, please.", b"key")
+        assert [(kind, old) for kind, old, _ in found] == [("phone", number)] and number not in new
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Call {number}, please.")
+        assert [kind for kind, _, _ in surrogates.replace_all(new, b"key")[1]] == ["phone"]
+    for text, kinds in (("+1 (386) 555-0133 190.1.2.3", ["phone", "address"]), ("+33 1 23 45 67 89 10.1.2.3", ["phone", "address"])):
+        assert [kind for kind, _, _ in surrogates.replace_all(text, b"key")[1]] == kinds
+    for other in ("01.02.2024", "2024-01-09", "1700000000", "0.12345678", "12 345"):
+        assert surrogates.replace_all(f"On {other}.", b"key")[1] == []

@@ -5,6 +5,10 @@ format: digits stay digits, letters keep case and script, and punctuation stays
 in place. The same original always gets the same surrogate, in every document
 (coreference), and different ones never share one (distinctness), without a
 table of replacements that would grow with the corpus.
+
+Names are found after a title, and then wherever the same text has them again.
+A first name that is not listed below takes its gender from the title: a listed
+name is put before its surrogate, which itself is the same after any title.
 """
 
 from __future__ import annotations
@@ -24,17 +28,37 @@ from pyspark.sql import functions as F
 WOMEN = "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Anna Marie Laura Julia Sofia Emma".split()
 MEN = "James Robert John Michael David William Richard Joseph Thomas Charles Paul Peter Daniel Martin Carlos Hans".split()
 
-TITLES = r"(?:Mrs?|Ms|Dr|Prof)\.|Miss|Herr|Frau|Monsieur|Madame|Señora?"
+TITLES = r"(?:Mrs?|Ms|Dr|Prof)\.|Miss|Herrn?|Frau|Monsieur|Madame|Señora?"
+FEMALE, MALE = re.compile(r"Mrs|Ms|Miss|Frau|Madame|Señora"), re.compile(r"Mr\.|Herr|Monsieur|Señor\b")
+PARTICLES = "von van vom zu zum zur der den de del della di da du la las los le y e".split()
+# Words that end a name although they may be capitalised, as in headlines.
+OTHERS = """The A An And Or Of In On At To For From With By As Is Was Are Were Has Had Said Says Who How Why When Where What
+    He She It We They You This That His Her My Our Not No But If Der Die Das Und Oder Ist War Hat Hatte Ein Eine Im Am Mit Auf
+    Für Er Sie Es Wir Ich Aber Wenn Wie Les Un Une Et Ou Est Il Elle Dans Pour Avec El En Con Para Se Ha""".split()
+# A name may hold hyphens and apostrophes; a possessive 's is not part of it.
+NAME = r"[^\W\d_]\w*(?:(?:-|['’](?!s\b))\w+)*"
+WORD = re.compile(rf"(?<!\w){NAME}")
+# Between groups of digits; a network address after a blank is no such group.
+GAP = r"(?:[./-]|[ \u00a0\u202f](?!(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)))"
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+PHONE = rf"""
+    \+1{GAP}?(?:\(\d{{3}}\)|\d{{3}}){GAP}?\d{{3}}{GAP}?\d{{4}}
+    |\+\d{{1,3}}(?:{GAP}?\(\d{{1,5}}\))?(?:{GAP}?\d){{5,12}}
+    |(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}}
+    |(?!\d\d[./-]\d\d[./-]\d{{4}}\b)(?:\(0\d{{1,4}}\)|0\d{{1,4}})(?:{GAP}?\d){{5,9}}
+    |[6-9]\d{{1,2}}(?:[ .-]\d{{2,3}}){{3}}
+    |[2-9]\d{{2}}[ .-]?\d{{7}}|[6-9]\d{{8}}"""
 FOUND = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
     |\b(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*["']?(?P<secret>[^\s"']{6,})
     |\b(?P<key>AKIA[0-9A-Z]{16}|ghp_\w{36})\b
     |(?<![\w.])(?P<address>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\w)
     |(?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?!\w)
-    |(?<![\w.])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4})(?!\w)
-    |\b(?:"""
-    + TITLES.replace(" ", r"\ ")
-    + r""")\ (?P<name>[^\W\d_][\w'-]*(?:\ [^\W\d_a-zß-ÿ][\w'-]+)?)""",
+    |(?<![\w.])(?P<phone>"""
+    + PHONE
+    + rf""")(?!\w)
+    |\b(?P<title>(?:(?:{TITLES})\ )+)(?P<name>(?:(?:{'|'.join(PARTICLES)})\ )*{NAME}
+        (?:\ (?:(?:{'|'.join(PARTICLES)})\ )*(?!(?:{'|'.join(OTHERS)})\b)(?:[^\W\d_a-zß-ÿ]\.(?=\ )|(?![a-zß-ÿ]){NAME}))*)""",
     re.VERBOSE,
 )
 HINT = rf"[0-9@]|=|:|{TITLES}"  # a text without any of these has nothing to replace
@@ -90,7 +114,7 @@ def check_digit(digits: str) -> str:
 
 
 def surrogate(kind: str, text: str, key: bytes) -> str:
-    """The replacement for one piece of personal data."""
+    """The replacement for one piece of personal data other than a name."""
     if kind == "email":
         name, _, ending = text.rpartition(".")
         return f"{reshape(name, key, kind)}.{ending}"
@@ -105,32 +129,82 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
             new = digits[0] + reshape(digits[1:-1], key, kind)
             new = iter(new + check_digit(new))
             return re.sub(r"\d", lambda _: next(new), text)
-    if kind == "phone" and text[0] == "+":
-        country = re.match(r"\+\d+", text)[0]
-        return country + reshape(text[len(country) :], key, kind)
-    if kind == "name":
-        for names in (WOMEN, MEN):
-            if text in names:
-                circle = sorted(names, key=lambda name: hashlib.blake2b(name.encode(), key=key).digest())
-                return circle[circle.index(text) - 1]
-        return " ".join(surrogate(kind, part, key) for part in text.split(" ")) if " " in text else reshape(text, key, kind)
+    if kind == "phone":
+        # The country or the first digit stays, as it tells the number's type.
+        start = COUNTRY.match(text) or re.match(r"\(?\d", text)
+        kept = start[0] if start else ""
+        return kept + reshape(text[len(kept) :], key, kind)
     return reshape(text, key, kind)
 
 
+def name_surrogate(word: str, key: bytes, gender: list[str] | None = None) -> str:
+    """The replacement for one word of a name; ``gender`` is the list to show for a first name that is in none."""
+    plain = word.capitalize()
+    for names in (WOMEN, MEN):
+        if plain in names:
+            circle = sorted(names, key=lambda name: hashlib.blake2b(name.encode(), key=key).digest())
+            new = circle[circle.index(plain) - 1]
+            return new.upper() if word.isupper() else new
+    new = reshape(word, key, "name")
+    while new.capitalize() in WOMEN + MEN:  # those stand for one another only
+        new = reshape(new, key, "name")
+    if not gender:
+        return new
+    first = gender[int.from_bytes(hashlib.blake2b(plain.encode(), key=key).digest()) % len(gender)]
+    return f"{first.upper() if word.isupper() else first}-{new}"
+
+
+def first_names(match: re.Match) -> dict[str, list[str] | None]:
+    """The words of a name after a title, in lower case, with the gender that the title gives to first names."""
+    gender = WOMEN if FEMALE.search(match["title"]) else MEN if MALE.search(match["title"]) else None
+    words = match["name"].split(" ")
+    last = next((i for i, word in enumerate(words) if word in PARTICLES), len(words) - 1)
+    return {word.lower(): gender if i < last and word[-1] != "." else None for i, word in enumerate(words) if word not in PARTICLES}
+
+
 def replace_all(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
     """The text with surrogates, and each replacement as (kind, original, surrogate)."""
+    matches = list(FOUND.finditer(text))
+    known: dict[str, list[str] | None] = {}
+    for match in matches:
+        if match.lastgroup == "name":
+            for word, gender in first_names(match).items():
+                known[word] = known.get(word) or gender
+    # Only capitalised words are taken for names again.
+    again = {word for word in known if len(word) > 1 and word[-1] != "." and word.capitalize() not in OTHERS}
     out, done, end = [], [], 0
-    for match in FOUND.finditer(text):
+
+    def mentions(part: str) -> str:
+        def change(found: re.Match) -> str:
+            word, ending = found[0], ""
+            if word.lower() not in again and word[-1] in "sS":
+                word, ending = word[:-1], word[-1]  # a genitive or plural
+            if word.lower() not in again or word[0].islower():
+                return found[0]
+            new = name_surrogate(word, key, known[word.lower()])
+            done.append(("name", word, new))
+            return new + ending
+
+        return WORD.sub(change, part) if again else part
+
+    for match in matches:
         kind = match.lastgroup
-        new = surrogate(kind, match[kind], key)
-        out += [text[end : match.start(kind)], new]
+        out.append(mentions(text[end : match.start(kind)]))
+        if kind == "name":
+            genders = known | {word: gender for word, gender in first_names(match).items() if gender}
+            words = match[kind].split(" ")
+            new = " ".join(w if w in PARTICLES else name_surrogate(w, key, genders[w.lower()]) for w in words)
+        else:
+            new = surrogate(kind, match[kind], key)
+        out.append(new)
         end = match.end(kind)
         done.append((kind, match[kind], new))
-    return "".join(out) + text[end:], done
+    out.append(mentions(text[end:]))
+    return "".join(out), done
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Replace e-mail and network addresses, phone and card numbers, secrets and names after a title.
+    """Replace e-mail and network addresses, phone and card numbers, secrets, and names that a title introduces.
 
     ``key`` (up to 64 bytes) must stay secret: with it, surrogates can be turned
     back. Returns a row per input row: ``id``, ``text`` and ``replaced``, the
