@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyledger.llm import language, lines, mixing, packing, quality, simhash, surrogates, urls, vectors
+from tidyledger.llm import language, lines, mixing, packing, quality, search, shards, simhash, surrogates, urls, vectors
 from tidyledger.llm.blocks import stored
 from tidyledger.sources.tables import table_path
 
@@ -111,3 +111,26 @@ def documents_without_personal_data(spark: SparkSession, folder: str, key: bytes
     The key is new in each run unless given, so that surrogates can't be turned back.
     """
     return surrogates.replace_personal_data(_read(spark, folder, "documents"), key or os.urandom(32))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its place in one of 16 shards of nearly equal size, equal texts together.
+
+    A missing text counts as an empty one. ``grown_shard`` is NULL, as this law
+    deals documents anew when the number of shards changes.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = _read(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("same"),
+    )
+    placed = shards.assign_shards(docs, 16, together=F.col("same"), size=F.col("size"), order=["doc_id", "same"])
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark item."""
+    return search.search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
