@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyledger.operators.dedup import comparison_keys
+
 
 def _keys_present(keys: list[str]) -> Column:
     cond = F.lit(True)
@@ -35,9 +37,10 @@ def peer_values(df: DataFrame, col: str, keys: list[str]) -> DataFrame:
     )
 
 
-def backfill_from_peers(df: DataFrame, col: str, keys: list[str]) -> DataFrame:
+def backfill_from_peers(df: DataFrame, col: str, keys: list[str], loose: bool = False) -> DataFrame:
     """Fill NULLs in ``col`` with the smallest non-NULL value of rows that
-    share all ``keys``; rows with a NULL key or no donor stay NULL.
+    share all ``keys``; rows with a NULL key or no donor stay NULL. With
+    ``loose``, text keys match whatever their case and trailing blanks.
 
     The row count never changes and non-NULL values are never touched, so
     running it twice equals running it once. Only rows that need a value
@@ -47,14 +50,15 @@ def backfill_from_peers(df: DataFrame, col: str, keys: list[str]) -> DataFrame:
     the donor table is broadcast only once its measured size allows.
     """
     needs = F.col(col).isNull() & _keys_present(keys)
+    keyed, names = comparison_keys(df, keys, loose)
     donors = (
-        df.where(_keys_present(keys) & F.col(col).isNotNull())
-        .groupBy(*keys)
+        keyed.where(_keys_present(keys) & F.col(col).isNotNull())
+        .groupBy(*names)
         .agg(F.min(col).alias("__fill"))
     )
     filled = (
-        df.where(needs)
-        .join(donors, on=keys, how="left")
+        keyed.where(needs)
+        .join(donors, on=names, how="left")
         .withColumn(col, F.col("__fill"))
         .select(*df.columns)
     )
@@ -95,3 +99,18 @@ def peer_value_counts(df: DataFrame, col: str, keys: list[str], missing: str, in
     counts = df.where(_keys_present(keys)).groupBy(*keys, col).agg(F.count(F.lit(1)).alias(into))
     gaps = counts.where(F.col(col).isNull()).select(*keys, F.col(into).alias(missing))
     return counts.where(F.col(col).isNotNull()).join(gaps, keys).select(*keys, col, missing, into)
+
+
+def latest_values(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """One row per non-NULL key: for every other column, the value of the last row that has one.
+
+    Rows rank by ``order``, the last being greatest and NULL smallest. Each
+    column is decided by itself, so one result row can combine several rows; a
+    column is NULL only if it is NULL in all of them. Everything is one mergeable
+    aggregation, so a key that holds much of the table moves one row per task.
+    """
+    rank = F.struct(*[by.alias(f"o{i}") for i, by in enumerate(order)])
+    others = [c for c in df.columns if c not in keys]
+    return df.where(_keys_present(keys)).groupBy(*keys).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(c) for c in others]
+    )

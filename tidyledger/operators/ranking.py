@@ -53,3 +53,37 @@ def number_rows_balanced(df: DataFrame, keys: list[str], order: list[Column], in
     each group; groups compare NULL equal to NULL.
     """
     return running_total(df, keys, order, F.lit(1).cast("long"), into)
+
+
+def with_previous(df: DataFrame, keys: list[str], order: list[Column], columns: list[str], prefix: str = "prev_") -> DataFrame:
+    """Each row that has one before it in its group, with ``columns`` of that row.
+
+    ``order`` must make the order total within each group; groups compare NULL
+    equal to NULL. Rows are numbered and joined by number, so no task holds a
+    whole group, as one would under a ``lag`` window.
+    """
+    numbered = number_rows_balanced(df, keys, order, "__number")
+    before = numbered.select(
+        (F.col("__number") + 1).alias("__after"),
+        *[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)],
+        *[F.col(c).alias(f"{prefix}{c}") for c in columns],
+    )
+    same = F.col("__number") == F.col("__after")
+    for i, k in enumerate(keys):
+        same &= F.col(k).eqNullSafe(F.col(f"__key_{i}"))
+    return numbered.join(before, same).select(*df.columns, *[f"{prefix}{c}" for c in columns])
+
+
+def group_medians(df: DataFrame, keys: list[str], value: str, into: str = "median") -> DataFrame:
+    """The exact median of ``value`` in each group, with the number of rows as ``rows``.
+
+    With an even number of rows it is the mean of the middle two. NULLs don't
+    count. Groups compare NULL equal to NULL, and none is gathered into one task.
+    """
+    numbered = number_rows_balanced(df.select(*keys, value).where(F.col(value).isNotNull()), keys, [F.col(value)], "__number")
+    names = {k: f"__key_{i}" for i, k in enumerate(keys)}
+    sizes = numbered.groupBy(*[F.col(k).alias(name) for k, name in names.items()]).agg(F.max("__number").alias("rows"))
+    middle = F.col("__number").between(F.floor((F.col("rows") + 1) / 2), F.floor(F.col("rows") / 2) + 1)
+    for k, name in names.items():
+        middle &= F.col(k).eqNullSafe(F.col(name))
+    return numbered.join(sizes, middle).groupBy(*keys, "rows").agg(F.mean(value).alias(into))

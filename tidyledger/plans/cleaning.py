@@ -71,9 +71,9 @@ def recode_flag(df: DataFrame, loose: bool = False) -> DataFrame:
     return recode_values(df, "SoldAsVacant", SOLD_AS_VACANT_CODES, loose=loose)
 
 
-def fill_addresses(df: DataFrame) -> DataFrame:
+def fill_addresses(df: DataFrame, loose: bool = False) -> DataFrame:
     """Missing PropertyAddress from other sales of the same ParcelID."""
-    return backfill_from_peers(df, "PropertyAddress", ["ParcelID"])
+    return backfill_from_peers(df, "PropertyAddress", ["ParcelID"], loose=loose)
 
 
 def prepare_duplicate_keys(df: DataFrame) -> DataFrame:
@@ -87,13 +87,13 @@ def clean_property_sales(
     """Run the whole cleaning job on a sale table; returns a lazy plan.
 
     ``strict`` fails on property addresses without a comma, ``trim`` trims
-    every split part, ``loose`` compares the flag and the duplicate keys
-    ignoring case and trailing blanks. The defaults compare text exactly and
+    every split part, ``loose`` compares parcels, the flag and the duplicate
+    keys ignoring case and trailing blanks. The defaults compare text exactly and
     trim nothing. Columns other than the ones used pass through unchanged.
     """
     out = (
         df.transform(normalize_dates)
-        .transform(fill_addresses)
+        .transform(lambda d: fill_addresses(d, loose=loose))
         .transform(lambda d: split_property(d, strict=strict, trim=trim))
         .transform(lambda d: split_owner(d, trim=trim))
         .transform(lambda d: recode_flag(d, loose=loose))

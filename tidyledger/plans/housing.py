@@ -36,6 +36,7 @@ from tidyledger.operators.dedup import (
 )
 from tidyledger.operators.impute import peer_value_counts, peer_values
 from tidyledger.operators.normalize import recode_from_table, recode_values
+from tidyledger.operators.ranking import with_previous
 from tidyledger.plans.cleaning import (
     SOLD_AS_VACANT_CODES,
     UNUSED_COLUMNS,
@@ -78,6 +79,13 @@ def clean_with_value_map(spark: SparkSession, folder: str) -> DataFrame:
     return clean_property_sales(recoded)
 
 
+def collation_clean_property_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole cleaning job with text compared ignoring case and trailing
+    blanks in every step; written once to a new location and read back."""
+    cleaned = clean_property_sales(housing(spark, folder), loose=True)
+    return write_snapshot(cleaned, fresh_path(spark, "collation_clean"))
+
+
 def write_clean_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Persist the cleaned table to a new location and return it read back."""
     cleaned = clean_property_sales(housing(spark, folder))
@@ -391,17 +399,8 @@ def parcel_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """
     cleaned = clean_property_sales(housing(spark, folder)).where(F.col("ParcelID").isNotNull())
     sales = cleaned.select("ParcelID", "UniqueID", "SaleDates", "SalePrice")
-    seq = number_rows(
-        sales, ["ParcelID"], [F.col("SaleDates").asc_nulls_last(), F.col("UniqueID").asc()], into="seq"
-    )
-    before = seq.select(
-        F.col("ParcelID").alias("__p"),
-        (F.col("seq") + F.lit(1)).alias("__s"),
-        F.col("UniqueID").alias("prev_UniqueID"),
-        F.col("SaleDates").alias("prev_SaleDates"),
-        F.col("SalePrice").alias("prev_SalePrice"),
-    )
-    pairs = seq.join(before, (seq["ParcelID"] == before["__p"]) & (seq["seq"] == before["__s"]))
+    order = [F.col("SaleDates").asc_nulls_last(), F.col("UniqueID").asc()]
+    pairs = with_previous(sales, ["ParcelID"], order, ["UniqueID", "SaleDates", "SalePrice"])
     return pairs.select(
         "ParcelID",
         "UniqueID",

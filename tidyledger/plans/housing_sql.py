@@ -31,23 +31,33 @@ def _part(n: int, parts: str = PARTS, trim: bool = False) -> str:
 RECODE = "CASE WHEN SoldAsVacant = 'Y' THEN 'Yes' WHEN SoldAsVacant = 'N' THEN 'No' ELSE SoldAsVacant END"
 
 
-def _backfill(rel: str) -> str:
+def _loose(c: str) -> str:
+    return f"lower(rtrim({c}, ' '))"
+
+
+LOOSE_RECODE = f"""CASE WHEN {_loose('SoldAsVacant')} = 'y' THEN 'Yes' WHEN {_loose('SoldAsVacant')} = 'n' THEN 'No'
+  ELSE SoldAsVacant END"""
+LOOSE_KEYS = f"{_loose('ParcelID')}, {_loose('PropertyAddress')}, SalePrice, SaleDate, {_loose('LegalReference')}"
+
+
+def _backfill(rel: str, loose: bool = False) -> str:
+    donor, own = (_loose("d.ParcelID"), _loose(f"{rel}.ParcelID")) if loose else ("d.ParcelID", f"{rel}.ParcelID")
     return (
         f"coalesce({rel}.PropertyAddress, (SELECT min(d.PropertyAddress) FROM {rel} AS d "
-        f"WHERE d.ParcelID = {rel}.ParcelID AND d.PropertyAddress IS NOT NULL))"
+        f"WHERE {donor} = {own} AND d.PropertyAddress IS NOT NULL))"
     )
 
 
-def clean_sql(source: str) -> str:
+def clean_sql(source: str, loose: bool = False) -> str:
     """The whole cleaning job over ``source`` (a table name or subquery)."""
     return f"""
 WITH raw AS (SELECT * FROM {source}),
 t AS (
   SELECT * REPLACE ({TRUNCATED} AS SaleDate), CAST(SaleDate AS DATE) AS SaleDates FROM raw
 ),
-b AS (SELECT * REPLACE ({_backfill('t')} AS PropertyAddress) FROM t),
+b AS (SELECT * REPLACE ({_backfill('t', loose)} AS PropertyAddress) FROM t),
 s AS (
-  SELECT * REPLACE ({RECODE} AS SoldAsVacant),
+  SELECT * REPLACE ({LOOSE_RECODE if loose else RECODE} AS SoldAsVacant),
     {CITY} AS PropertyAuxCity,
     {ADDRESS} AS PropertyAuxAddress,
     {_part(2)} AS OwnerAuxCity,
@@ -57,7 +67,7 @@ s AS (
 )
 SELECT * EXCLUDE (PropertyAddress, TaxDistrict, OwnerAddress, SaleDate)
 FROM s
-WHERE UniqueID IN (SELECT min(UniqueID) FROM s GROUP BY {KEYS})
+WHERE UniqueID IN (SELECT min(UniqueID) FROM s GROUP BY {LOOSE_KEYS if loose else KEYS})
 """
 
 
@@ -80,12 +90,9 @@ _NULL_COUNTS = " UNION ALL ".join(
     for f in HOUSING_SCHEMA.fields
 )
 
-def _LOOSE(c: str) -> str:
-    return f"lower(rtrim({c}, ' '))"
-
-
 HOUSING_QUERIES_SQL = {
     "clean_property_sales": clean_sql("housing"),
+    "collation_clean_property_sales": clean_sql("housing", loose=True),
     "write_clean_snapshot": clean_sql("housing"),
     "write_clean_by_year": clean_sql("housing"),
     "scan_housing": "SELECT * FROM housing",
@@ -160,13 +167,12 @@ FROM housing WHERE TotalValue <> LandValue + BuildingValue""",
     "collation_remove_duplicates": f"""
 SELECT * FROM housing WHERE UniqueID IN (
   SELECT min(UniqueID) FROM housing
-  GROUP BY {_LOOSE('ParcelID')}, {_LOOSE('PropertyAddress')}, SalePrice, SaleDate, {_LOOSE('LegalReference')})""",
+  GROUP BY {LOOSE_KEYS})""",
     "collation_recode_sold_as_vacant": f"""
-SELECT UniqueID, CASE WHEN {_LOOSE('SoldAsVacant')} = 'y' THEN 'Yes' WHEN {_LOOSE('SoldAsVacant')} = 'n' THEN 'No'
-  ELSE SoldAsVacant END AS SoldAsVacant FROM housing""",
+SELECT UniqueID, {LOOSE_RECODE} AS SoldAsVacant FROM housing""",
     "collation_value_counts": f"""
 SELECT min(SoldAsVacant) AS SoldAsVacant, count(SoldAsVacant) AS n FROM housing
-GROUP BY {_LOOSE('SoldAsVacant')} ORDER BY n""",
+GROUP BY {_loose('SoldAsVacant')} ORDER BY n""",
     "trimmed_address_split": f"""
 SELECT UniqueID, trim({ADDRESS}, ' ') AS PropertyAuxAddress, trim({CITY}, ' ') AS PropertyAuxCity,
   {_part(3, trim=True)} AS OwnerAuxAddress, {_part(2, trim=True)} AS OwnerAuxCity, {_part(1, trim=True)} AS OwnerAuxState
