@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidyledger.plans import learning
+from tidyledger.plans import learning, matching
+from tidyledger.plans.cleaning import clean_property_sales
 from tidyledger.sources.tables import read_table
 
 
@@ -75,3 +76,26 @@ def test_mistyped_prices_rank_above_ordinary_sales(spark, small_dir):
     scores = learning.score_prices(typed).where("not nominal").join(df.select("UniqueID", wrong.alias("wrong")), "UniqueID")
     lowest = scores.where("wrong").agg(F.min("score")).first()[0]
     assert scores.where(~F.col("wrong") & (F.col("score") >= lowest)).count() < 0.01 * scores.count()
+
+
+def test_clusters_of_copies_follow_the_reviewers(spark, small_dir):
+    out = {r["UniqueID"]: r for r in matching.duplicate_clusters_after_cleaning(spark, small_dir).collect()}
+    assert all(r["keep_id"] in out and r["keep_id"] <= i and r["group_size"] >= 2 for i, r in out.items())
+    kept = {r[0] for r in clean_property_sales(read_table(spark, small_dir, "housing")).select("UniqueID").collect()}
+    assert set(out) <= kept
+    reviews = read_table(spark, small_dir, "dup_reviews").unionByName(read_table(spark, small_dir, "lookalike_reviews"))
+    said: dict[tuple, list] = {}
+    for r in matching.verdicts(reviews).collect():
+        if r["left_id"] in kept and r["right_id"] in kept:
+            said.setdefault(tuple(sorted((r["left_id"], r["right_id"]))), []).append(r["label"])
+    joined = {1.0: [], 0.0: []}
+    for (a, b), labels in said.items():
+        if len(labels) > 1 and len(set(labels)) == 1:
+            joined[labels[0]].append(a in out and b in out and out[a]["keep_id"] == out[b]["keep_id"])
+    assert len(joined[1.0]) > 50 and sum(joined[1.0]) >= 0.85 * len(joined[1.0])
+    assert len(joined[0.0]) > 50 and sum(joined[0.0]) <= 0.05 * len(joined[0.0])
+
+
+def test_no_clusters_without_verdicts(spark, tiny_dir):
+    cleaned = clean_property_sales(read_table(spark, tiny_dir, "housing"))
+    assert matching.duplicate_clusters(cleaned, read_table(spark, tiny_dir, "dup_reviews").limit(0)).collect() == []

@@ -1,58 +1,75 @@
-"""Versioned tables and batch handlers: replays change nothing."""
+"""Tables written batch by batch: repeated and interrupted batches change nothing."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
+
 from tests.conftest import canonical
+from tidyledger.plans.cleaning import clean_property_sales
 from tidyledger.session import fresh_path
-from tidyledger.sources.sinks import VersionedTable
+from tidyledger.sources.sinks import read_batches, write_batch
 from tidyledger.sources.tables import read_table
-from tidyledger.streaming.feed_stream import CURRENT_SCHEMA, FeedProcessor, FeedState
+from tidyledger.streaming.feed_stream import FeedProcessor, FeedState
+from tidyledger.streaming.incremental import IncrementalCleaner
+
+VIEWS = ["typed", "late_arrivals", "daily_totals", "flag_counts", "duplicate_alerts", "cleaned", "quarantine"]
+
 
+def rows(df) -> list:
+    return canonical(tuple(r) for r in df.collect())
 
-def test_commit_is_once_per_version(spark):
-    root = fresh_path(spark, "versions")
-    table = VersionedTable(spark, root)
-    first = spark.createDataFrame([(1, "a")], "k long, v string")
-    second = spark.createDataFrame([(2, "b")], "k long, v string")
-    assert table.commit(first, 0)
-    assert not table.commit(second, 0)
-    assert [tuple(r) for r in table.read_version(0, first.schema).collect()] == [(1, "a")]
-    assert table.commit(second, 3)
-    assert [tuple(r) for r in table.read_before(3, first.schema).collect()] == [(1, "a")]
-    reopened = VersionedTable(spark, root)
-    assert reopened.latest_version() == 3
-    assert [tuple(r) for r in reopened.read(first.schema).collect()] == [(2, "b")]
 
+def test_a_repeated_batch_replaces_itself_only(spark):
+    path, schema = fresh_path(spark, "batches"), "k long, v string"
+    assert read_batches(spark, path, schema).collect() == []
+    for batch_id, row in ((0, (1, "a")), (3, (2, "b")), (0, (1, "c"))):
+        write_batch(spark.createDataFrame([row], schema), path, batch_id)
+    assert rows(read_batches(spark, path, schema)) == [(1, "c", 0), (2, "b", 3)]
+    assert rows(read_batches(spark, path, schema, before=3)) == [(1, "c", 0)]
 
-def test_replayed_batch_changes_nothing(spark, tiny_dir):
+
+@pytest.fixture
+def halves(spark, tiny_dir):
     feed = read_table(spark, tiny_dir, "sale_feed")
-    first, rest = feed.where("record_id % 2 = 0"), feed.where("record_id % 2 = 1")
+    return feed.where("hash(record_id, ingested_at) % 2 = 0"), feed.where("hash(record_id, ingested_at) % 2 != 0")
+
+
+def test_replayed_batches_change_nothing(spark, halves):
     state = FeedState(spark, fresh_path(spark, "replay"))
     handler = FeedProcessor(state)
-    handler(first, 0)
-    handler(rest, 1)
-    before = canonical(tuple(r) for r in state.current.read(CURRENT_SCHEMA).collect())
-    flags = canonical(tuple(r) for r in state.flag_counts().collect())
-    handler(rest, 1)
-    handler(first, 0)
+    for batch_id, batch in enumerate(halves):
+        handler(batch, batch_id)
+    before = {name: rows(getattr(state, name)()) for name in VIEWS}
+    assert all(before.values())
+    for batch_id in (1, 0, 1):
+        handler(halves[batch_id], batch_id)
     again = FeedState(spark, state.root)
-    assert canonical(tuple(r) for r in again.current.read(CURRENT_SCHEMA).collect()) == before
-    assert canonical(tuple(r) for r in again.flag_counts().collect()) == flags
+    assert {name: rows(getattr(again, name)()) for name in VIEWS} == before
 
 
-def test_interrupted_commits_are_repeated(spark, tiny_dir):
-    feed = read_table(spark, tiny_dir, "sale_feed")
-    state = FeedState(spark, fresh_path(spark, "interrupted"))
-    # What writes that stopped halfway leave: log folders and data folders without a finished file.
-    for table in (state.current, state.late, state.daily, state.flags, state.alerts, state.clean, state.invalid):
-        for left in ("_log/000000000000", "_log/000000000000-x/_temporary/0", "data/v000000000000-x/_temporary/0"):
-            os.makedirs(f"{table.root.removeprefix('file:')}/{left}")
-    FeedProcessor(state)(feed, 0)
-    FeedProcessor(state)(feed, 1)
-    again, whole = FeedState(spark, state.root), FeedState(spark, fresh_path(spark, "uninterrupted"))
-    FeedProcessor(whole)(feed, 0)
-    for name in ("typed", "late_arrivals", "daily_totals", "flag_counts", "duplicate_alerts", "cleaned", "quarantine"):
-        got, expected = (canonical(tuple(r) for r in getattr(s, name)().collect()) for s in (again, whole))
-        assert got == expected and expected, name
+def test_interrupted_writes_are_repeated(spark, halves):
+    state, whole = FeedState(spark, fresh_path(spark, "interrupted")), FeedState(spark, fresh_path(spark, "uninterrupted"))
+    # What writes that stopped halfway leave: folders without a finished file.
+    for table in ("messages", "daily", "flags"):
+        os.makedirs(f"{state.root.removeprefix('file:')}/{table}/.spark-staging-0/batch_id=0")
+    for one in (state, whole):
+        FeedProcessor(one)(halves[0], 0)
+    assert {name: rows(getattr(state, name)()) for name in VIEWS} == {name: rows(getattr(whole, name)()) for name in VIEWS}
+
+
+def test_a_parcel_that_loses_its_sales_leaves_the_cleaned_table(spark, tiny_dir):
+    base = read_table(spark, tiny_dir, "housing").where("UniqueID <= 60 and ParcelID is not null").dropDuplicates(["ParcelID"])
+    sale = base.orderBy("UniqueID").first()
+    # A made-up record that moves the sale to another parcel.
+    feed = read_table(spark, tiny_dir, "sale_feed").limit(1).selectExpr(
+        "1L as record_id", "ingested_at", "source_file", f"'{sale['UniqueID']}' as UniqueID", "'MOVED' as ParcelID", "PropertyAddress",
+        "'2015-01-01' as SaleDate", "'1000' as SalePrice", "LegalReference", "SoldAsVacant", "OwnerAddress", "TaxDistrict",
+    )
+    cleaner = IncrementalCleaner(FeedState(spark, fresh_path(spark, "moved")), base)
+    cleaner.start()
+    assert rows(cleaner.result()) == rows(clean_property_sales(base))
+    cleaner(feed, 0)
+    got = {r["UniqueID"]: r["ParcelID"] for r in cleaner.result().collect()}
+    assert got[sale["UniqueID"]] == "MOVED" and len(got) == base.count() and sale["ParcelID"] not in got.values()

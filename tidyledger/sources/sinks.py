@@ -1,17 +1,16 @@
-"""Writers for cleaned tables and a versioned store for merged tables.
+"""Writers for cleaned tables and for the changes that streams bring.
 
 Parquet files cannot be updated in place, and overwriting a path that is
 also being read deletes the input before the job has read it. Every writer
-here therefore writes to a location that does not exist yet and returns the
-rows as read back from it.
+of a whole table therefore writes to a location that does not exist yet and
+returns the rows as read back from it.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
@@ -37,101 +36,26 @@ def write_by_year(df: DataFrame, path: str, date_col: str = "SaleDates") -> Data
     return back.select(*df.columns)
 
 
-class VersionedTable:
-    """A table kept as immutable versions under one root folder.
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Add the rows of one micro-batch to the table at ``path``, as its partition ``batch_id``.
 
-    Each version is a complete Parquet snapshot in a folder of its own; a
-    small commit log maps version numbers to those folders. Writing version
-    ``n`` twice (for example when a streaming micro-batch is replayed after
-    a failure) keeps the first commit, so applying a batch is idempotent.
-    Nothing is ever deleted or overwritten.
+    Only this partition is written, so a batch costs what it holds. One that is
+    repeated after a failure replaces what it wrote before.
     """
+    numbered = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
-    _LOG_SCHEMA = "version long, path string"
-
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.base = base
-        self._known: list | None = None
-
-    def _log(self) -> list:
-        """Committed (version, path) entries, oldest first.
-
-        Read once per instance and then kept up to date by :meth:`commit`;
-        one writer owns a table, so nothing else changes it meanwhile.
-        """
-        if self._known is None:
-            try:
-                log = (
-                    self.spark.read.schema(self._LOG_SCHEMA)
-                    .option("recursiveFileLookup", "true")
-                    .json(f"{self.root}/_log")
-                )
-                # Where a commit was repeated, any one entry stands for its version.
-                entries = log.groupBy("version").agg(F.min("path").alias("path"))
-                self._known = [(r["version"], r["path"]) for r in entries.orderBy("version").collect()]
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                self._known = []
-        return [{"version": v, "path": p} for v, p in self._known]
-
-    def latest_version(self) -> int | None:
-        rows = self._log()
-        return rows[-1]["version"] if rows else None
-
-    def path_of(self, version: int) -> str | None:
-        for row in self._log():
-            if row["version"] == version:
-                return row["path"]
-        return None
 
-    def read(self, schema=None) -> DataFrame | None:
-        """The newest committed version, else ``base``, else None."""
-        rows = self._log()
-        if not rows:
-            return self.base
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(rows[-1]["path"])
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
+    """The rows of all batches at ``path``, or of those before one, with their ``batch_id``.
 
-    def has(self, version: int) -> bool:
-        return self.path_of(version) is not None
-
-    def read_version(self, version: int, schema) -> DataFrame:
-        """Exactly ``version``, which must be committed."""
-        path = self.path_of(version)
-        if path is None:
-            raise KeyError(f"version {version} of {self.root} is not committed")
-        return self.spark.read.schema(schema).parquet(path)
-
-    def read_before(self, version: int, schema) -> DataFrame:
-        """The newest version older than ``version``; else ``base``; else empty."""
-        older = [row for row in self._log() if row["version"] < version]
-        if older:
-            return self.spark.read.schema(schema).parquet(older[-1]["path"])
-        if self.base is not None:
-            return self.base
-        return self.spark.createDataFrame([], schema)
-
-    def read_all(self, schema, before: int | None = None) -> DataFrame:
-        """The rows of all versions together, or of those older than ``before``."""
-        paths = [row["path"] for row in self._log() if before is None or row["version"] < before]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def commit(self, df: DataFrame, version: int) -> bool:
-        """Store ``df`` as ``version``; False if that version already exists."""
-        if self.path_of(version) is not None:
-            return False
-        path = f"{self.root}/data/v{version:012d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(version, path)], self._LOG_SCHEMA)
-        # A folder of its own: what an interrupted commit left behind is not in the way.
-        entry.coalesce(1).write.json(f"{self.root}/_log/{version:012d}-{uuid.uuid4().hex}")
-        self._known = sorted(self._log_pairs() + [(version, path)])
-        return True
-
-    def _log_pairs(self) -> list:
-        return [(row["version"], row["path"]) for row in self._log()]
+    Without any batch yet, the table is empty.
+    """
+    columns = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
+    try:
+        rows = spark.read.schema(columns.schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return columns
+    return rows if before is None else rows.where(F.col("batch_id") < before)

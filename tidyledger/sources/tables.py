@@ -96,6 +96,7 @@ SCHEMAS = {
     "sale_feed": SALE_FEED_SCHEMA,
     "housing_changes": HOUSING_CHANGES_SCHEMA,
     "dup_reviews": DUP_REVIEWS_SCHEMA,
+    "lookalike_reviews": DUP_REVIEWS_SCHEMA,
     "value_map": VALUE_MAP_SCHEMA,
 }
 
