@@ -15,7 +15,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
-from tidyledger.llm import language, lines, mixing, packing, quality, simhash, surrogates
+from tidyledger.llm import jobs, language, lines, mixing, packing, quality, simhash, surrogates
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, counts string, row string, node int"
 WORDS = "the of and a river stone light house walks over under green quiet morning letter paper window".split()
@@ -189,7 +189,7 @@ def test_mix_comes_in_drawn_order(spark, monkeypatch):
     monkeypatch.setattr(mixing, "STRETCH", 2000)  # so that the mix covers several partitions
     rows = [(i, "a" if i < 12 else "b", " ".join([f"w{i}"] * (128 if i % 3 else 256))) for i in range(90)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
-    sized = docs.select(F.col("doc_id").alias("row"), "source", mixing.word_count(F.col("text")).alias("size"))
+    sized = docs.select(F.col("doc_id").alias("row"), F.col("doc_id").alias("order"), "source", mixing.word_count(F.col("text")).alias("size"))
     drawn = mixing.draw_mix(sized, mixing.weigh_sources(sized, [1, 1])).orderBy("shard", "slot", "offset").collect()
     mixed = mixing.mix_documents(docs, [1, 1])
     got = [(r["doc_id"], len(r["text"].split())) for r in mixed.collect()]
@@ -279,3 +279,59 @@ def test_phone_formats():
         assert [kind for kind, _, _ in surrogates.replace_all(text, b"key")[1]] == kinds
     for other in ("01.02.2024", "2024-01-09", "1700000000", "0.12345678", "12 345"):
         assert surrogates.replace_all(f"On {other}.", b"key")[1] == []
+
+
+@pytest.mark.parametrize("length", [20, 300, 1200, 100_000])
+def test_long_secrets_leave_nothing_in_clear(length):
+    pick = random.Random(length)
+    secret = "".join(pick.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(length))
+    new = surrogates.replace_all(f"password={secret}", b"key")[0].removeprefix("password=")
+    assert len(new) == length and all(new[i : i + 6] != secret[i : i + 6] for i in range(length - 5))
+    assert sum(a == b for a, b in zip(new, secret)) < 0.08 * length + 5
+    other = secret[:-1] + ("a" if secret[-1] != "a" else "b")
+    assert surrogates.surrogate("secret", other, b"key") != new
+
+
+def test_numbers_of_persons_and_accounts():
+    # Made-up numbers; the account number has valid check digits.
+    text = "SSN 219-09-9999, DE89 3704 0044 0532 0130 00, DE89370400440532013000, 2001:db8::ff00:42:8329, at 12:30:45 std::vector a::b"
+    new, found = surrogates.replace_all(text, b"key")
+    assert [kind for kind, _, _ in found] == ["number", "account", "account", "address6"]
+    assert not any(old in new for _, old, _ in found) and new.endswith("at 12:30:45 std::vector a::b")
+    spaced, plain = found[1][2], found[2][2]
+    assert spaced.replace(" ", "") == plain and surrogates.account_check(plain[:2], plain[4:]) == plain[2:4]
+    invalid = {surrogates.surrogate("account", f"DE00370400440532{i:06}", b"key") for i in range(500)}
+    assert len(invalid) == 500
+
+
+def test_names_without_a_title():
+    # Made-up people.
+    new, found = surrogates.replace_all("Yesterday Laura Brenner met Paul. Brenner left. Maria The end.", b"key")
+    assert "Brenner" not in new and new.split()[1] in surrogates.WOMEN and new.endswith("met Paul. " + new.split()[2] + " left. Maria The end.")
+
+
+def test_millions_of_blanks_are_packed():
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder = packing.Encoder(packing.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for blanks in ("\n" * 2_000_000, " " * 1_200_000, " \n\t" * 400_000, " " * 99_999, "  " * 100_000):
+        for text in (f"one{blanks}two", blanks, f"{blanks}.", f"a{blanks}\n"):
+            assert encoder.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_rare_letters_in_a_very_large_corpus():
+    model = language.PieceModel(["▁", "a", "b"], ["x", "y"], np.full((4, 2), [[1e13], [1e13], [1e13], [0.0]]))
+    word = "ж" * 32
+    assert np.isfinite(model.score([word, "ab"])).all()
+    assert np.isfinite(model.expect([word], np.array([0]), np.array([3.0]))).all()
+
+
+def test_mix_does_not_depend_on_how_files_are_read(spark, tmp_path):
+    rows = [(i * 7 % 1000, made_up(i, 20 + i % 50), f"s{i % 3}") for i in range(1000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7).write.parquet(f"{tmp_path}/documents.parquet")
+    taken, size = [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for some in ("10000", "128MB"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", some)
+        taken.append(sorted((r["doc_id"], r["taken"]) for r in jobs.mixed_documents(spark, str(tmp_path)).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert taken[0] == taken[1] and len(taken[0]) == 1000

@@ -66,12 +66,13 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents")
     sized = stored(
         docs.select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "source", mixing.word_count(F.col("text")).alias("size")
+            F.monotonically_increasing_id().alias("row"), mixing.document_order("doc_id", "text").alias("order"),
+            "doc_id", "source", mixing.word_count(F.col("text")).alias("size"),
         ),
         "document-sizes",
     )
     sources = stored(mixing.weigh_sources(sized, [1, 2, 3]), "source-targets")
-    pieces = mixing.draw_mix(sized.select("row", "source", "size"), sources)
+    pieces = mixing.draw_mix(sized.select("row", "order", "source", "size"), sources)
     taken = pieces.groupBy("row").agg(F.sum("length").alias("taken"))
     known = sources.withColumnRenamed("source", "name")
     return (

@@ -26,6 +26,8 @@ UNKNOWN = "und"
 START = "\u2581"  # marks the start of a word in the vocabulary
 ROUNDS = 2
 WORDS_HELD = 500_000  # scores a task remembers before it starts afresh
+# Probabilities are multiplied by this for each character, so that no word's product leaves the range of doubles.
+SCALE = 1e7
 WORD = re.compile(r"[^\W\d_]{1,32}")  # letters; a longer run counts as several words
 
 
@@ -78,8 +80,8 @@ class PieceModel:
             ways = np.zeros((len(same[0]) + 1, *scores[places].shape))
             ways[0] = 1
             for start, end, which, rows in self._arcs(same):
-                ways[end, which] += ways[start, which] * self.chances[rows]
-            scores[places] = np.log(ways[-1])
+                ways[end, which] += ways[start, which] * (self.chances[rows] * SCALE ** (end - start))
+            scores[places] = np.log(ways[-1]) - len(same[0]) * np.log(SCALE)
         return scores
 
     def expect(self, words: list[str], languages: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -90,10 +92,10 @@ class PieceModel:
             ways, rest = np.zeros((2, len(same[0]) + 1, len(same)))
             ways[0] = rest[-1] = 1
             for start, end, which, rows in arcs:
-                ways[end, which] += ways[start, which] * self.chances[rows, language[which]]
+                ways[end, which] += ways[start, which] * self.chances[rows, language[which]] * SCALE ** (end - start)
             share = times[places] / ways[-1]
             for start, end, which, rows in reversed(arcs):
-                through = self.chances[rows, language[which]] * rest[end, which]
+                through = self.chances[rows, language[which]] * SCALE ** (end - start) * rest[end, which]
                 rest[start, which] += through
                 np.add.at(counts, (rows, language[which]), ways[start, which] * through * share[which])
         return counts[:-1]

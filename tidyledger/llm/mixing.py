@@ -27,6 +27,11 @@ STRETCH = 1 << 20  # words of the mix that a partition holds at least
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
+def document_order(id: str, text: str) -> Column:
+    """An order of documents that is the same in every run: by id, then by a hash of the text."""
+    return F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("hash"))
+
+
 def word_count(text: Column) -> Column:
     """Number of words, runs of characters other than ASCII white space; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -113,8 +118,10 @@ def weigh_sources(sized: DataFrame, weights: list[float]) -> DataFrame:
 def draw_mix(sized: DataFrame, sources: DataFrame, seed: int = 0) -> DataFrame:
     """Draw the mix as pieces of documents.
 
-    ``sized`` has ``row`` (a unique id), ``source`` and ``size``; ``sources`` is
-    what :func:`weigh_sources` returns. Returns ``shard`` and ``slot``, the block's
+    ``sized`` has ``row`` (a unique id), ``order``, ``source`` and ``size``. A
+    source's documents stand in the order of ``order``, so the draw doesn't
+    depend on how Spark reads them; rows equal in it should be equal documents.
+    ``sources`` is what :func:`weigh_sources` returns. Returns ``shard`` and ``slot``, the block's
     place in the mix, ``position``, the same as a fraction of the mix, ``offset``,
     the piece's place in the block, and ``row``, ``start`` and ``length``, the
     words that stand there. Documents without words take no part.
@@ -151,7 +158,7 @@ def draw_mix(sized: DataFrame, sources: DataFrame, seed: int = 0) -> DataFrame:
         )
     )
     placed = (
-        running_total(sized.where("size > 0"), ["source"], [F.col("row")], F.col("size"), "end")
+        running_total(sized.where("size > 0"), ["source"], [F.col("order"), F.col("row")], F.col("size"), "end")
         .join(F.broadcast(sources.select(F.col("source").alias("name"), "number")), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("begin", F.col("end") - F.col("size"))
         .withColumn("block", F.explode(F.expr(f"sequence(begin div {BLOCK}, (end - 1) div {BLOCK})")))
@@ -175,7 +182,9 @@ def _cut(texts: pd.Series, pieces: pd.Series) -> pd.Series:
     return pd.Series([cut_words(t, [(p["start"], p["length"]) for p in some]) for t, some in zip(texts, pieces)])
 
 
-def mix_documents(docs: DataFrame, weights: list[float], source: str = "source", text: str = "text", seed: int = 0) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, weights: list[float], source: str = "source", id: str = "doc_id", text: str = "text", seed: int = 0
+) -> DataFrame:
     """Mix documents so that sources come near their targets.
 
     Returns rows with the columns of ``docs``, one for each piece of a document
@@ -187,12 +196,12 @@ def mix_documents(docs: DataFrame, weights: list[float], source: str = "source",
     """
     rows = stored(
         docs.select(
-            F.monotonically_increasing_id().alias("row"), F.col(source).alias("source"),
+            F.monotonically_increasing_id().alias("row"), document_order(id, text).alias("order"), F.col(source).alias("source"),
             word_count(F.col(text)).alias("size"), F.struct(*docs.columns).alias("doc"),
         ),
         "mixed-documents",
     )
-    sized = rows.select("row", "source", "size")
+    sized = rows.select("row", "order", "source", "size")
     sources = weigh_sources(sized, weights)
     pieces = draw_mix(sized, sources, seed)
     taken = pieces.groupBy("row").agg(

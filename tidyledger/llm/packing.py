@@ -10,6 +10,7 @@ keeps at hand; the work is linear in the number of sentences.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -27,6 +28,9 @@ LONG_SENTENCE = 128  # longer sentences may also be cut at every multiple of thi
 # How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+# The pattern above gives up on about a million blanks in a row, so the long rows are taken out first.
+BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+BLANKS = re.compile(rf"(?<!{BLANK}){BLANK}{{100000,}}")
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -36,13 +40,22 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.bpe = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+        self.whole = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
         self.spaced, self.stops = np.zeros(len(ranks) + 1, bool), np.zeros(len(ranks) + 1, bool)
         for token, id in ranks.items():
             self.spaced[id], self.stops[id] = token[:1].isspace(), token[-1:] in b".!?\n"
 
     def ids(self, text: str) -> np.ndarray:
         """The text's token ids, without the one that ends a document."""
-        return self.bpe.encode_to_numpy(text, allowed_special="all")
+        parts, end = [], 0
+        for blanks in BLANKS.finditer(text):
+            # The last blank goes with what follows it.
+            stop = blanks.end() - (blanks.end() < len(text))
+            parts += [self.bpe.encode_to_numpy(text[end : blanks.start()], allowed_special="all")]
+            parts += [self.whole.encode_to_numpy(text[blanks.start() : stop])]
+            end = stop
+        rest = self.bpe.encode_to_numpy(text[end:], allowed_special="all")
+        return np.concatenate([*parts, rest]) if parts else rest
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -6,7 +6,8 @@ in place. The same original always gets the same surrogate, in every document
 (coreference), and different ones never share one (distinctness), without a
 table of replacements that would grow with the corpus.
 
-Names are found after a title, and then wherever the same text has them again.
+Names are found after a title or from a listed first name on, and then wherever
+the same text has them again.
 A first name that is not listed below takes its gender from the title: a listed
 name is put before its surrogate, which itself is the same after any title.
 """
@@ -14,6 +15,7 @@ name is put before its surrogate, which itself is the same after any title.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 import unicodedata
 from collections.abc import Iterator
@@ -48,20 +50,27 @@ PHONE = rf"""
     |(?!\d\d[./-]\d\d[./-]\d{{4}}\b)(?:\(0\d{{1,4}}\)|0\d{{1,4}})(?:{GAP}?\d){{5,9}}
     |[6-9]\d{{1,2}}(?:[ .-]\d{{2,3}}){{3}}
     |[2-9]\d{{2}}[ .-]?\d{{7}}|[6-9]\d{{8}}"""
+HEX = "[0-9A-Fa-f]{1,4}"
+BLOCK = 64  # characters replaced together
 FOUND = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
     |\b(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*["']?(?P<secret>[^\s"']{6,})
     |\b(?P<key>AKIA[0-9A-Z]{16}|ghp_\w{36})\b
     |(?<![\w.])(?P<address>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\w)
+    |(?<![\w.:])(?P<address6>(?=[A-Fa-f:]*\d)(?:"""
+    + rf"(?:{HEX}:){{7}}{HEX}|(?:{HEX}(?::{HEX})*)?::{HEX}(?::{HEX})*"
+    + r"""))(?![\w:]|\.\w)
+    |(?<!\w)(?P<account>[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?)(?!\w)
+    |(?<![\w.-])(?P<number>\d{3}-\d\d-\d{4})(?![\w-])
     |(?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?!\w)
     |(?<![\w.])(?P<phone>"""
     + PHONE
     + rf""")(?!\w)
-    |\b(?P<title>(?:(?:{TITLES})\ )+)(?P<name>(?:(?:{'|'.join(PARTICLES)})\ )*{NAME}
+    |\b(?P<title>(?:(?:{TITLES})\ )+|(?=(?:{'|'.join(WOMEN + MEN)})\ (?!(?:{'|'.join(OTHERS)})\b)[^\W\d_a-zß-ÿ]))(?P<name>(?:(?:{'|'.join(PARTICLES)})\ )*{NAME}
         (?:\ (?:(?:{'|'.join(PARTICLES)})\ )*(?!(?:{'|'.join(OTHERS)})\b)(?:[^\W\d_a-zß-ÿ]\.(?=\ )|(?![a-zß-ÿ]){NAME}))*)""",
     re.VERBOSE,
 )
-HINT = rf"[0-9@]|=|:|{TITLES}"  # a text without any of these has nothing to replace
+HINT = rf"[0-9@]|=|:|{TITLES}|\b(?:{'|'.join(WOMEN + MEN)})\b"  # a text without any of these has nothing to replace
 
 
 def permute(value: int, size: int, key: bytes, about: str) -> int:
@@ -91,7 +100,20 @@ def alphabet(letter: str) -> str:
 
 
 def reshape(text: str, key: bytes, kind: str) -> str:
-    """Replace every letter and digit so that the format stays; differences in case don't matter."""
+    """Replace every letter and digit so that the format stays; differences in case don't matter.
+
+    A long text is replaced block by block, each in a way that depends on all
+    blocks before it. That stays one to one, and takes time in proportion to the length.
+    """
+    out, before = [], ""
+    for start in range(0, len(text), BLOCK):
+        block = text[start : start + BLOCK]
+        out.append(_reshape_block(block, key, kind + before))
+        before = "|" + hashlib.blake2b(f"{before}{block.lower()}".encode(), key=key).hexdigest()
+    return "".join(out)
+
+
+def _reshape_block(text: str, key: bytes, kind: str) -> str:
     small = [c.lower() if len(c.lower()) == 1 else c for c in text]
     choices = [alphabet(c) for c in small]
     value = 0
@@ -113,6 +135,11 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def account_check(country: str, rest: str) -> str:
+    """The two check digits of an international bank account number."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in f'{rest}{country}00')) % 97:02}"
+
+
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The replacement for one piece of personal data other than a name."""
     if kind == "email":
@@ -123,6 +150,17 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "address" and all(int(part) < 256 for part in text.split(".")):
         number = permute(int.from_bytes(map(int, text.split("."))), 1 << 32, key, kind)
         return ".".join(map(str, number.to_bytes(4)))
+    if kind == "address6":
+        return str(ipaddress.IPv6Address(permute(int(ipaddress.IPv6Address(text)), 1 << 128, key, kind)))
+    if kind == "account":
+        plain = text.replace(" ", "")
+        country, rest = plain[:2], plain[4:]
+        valid = account_check(country, rest) == plain[2:4]
+        if valid:
+            rest = reshape(rest, key, kind)
+            new = iter(country + account_check(country, rest) + rest)
+            return re.sub(r"\S", lambda _: next(new), text)
+        return text[:2] + reshape(text[2:], key, "invalid account")
     if kind == "card":
         digits = re.sub(r"\D", "", text)
         if check_digit(digits[:-1]) == digits[-1]:
@@ -156,7 +194,8 @@ def name_surrogate(word: str, key: bytes, gender: list[str] | None = None) -> st
 
 def first_names(match: re.Match) -> dict[str, list[str] | None]:
     """The words of a name after a title, in lower case, with the gender that the title gives to first names."""
-    gender = WOMEN if FEMALE.search(match["title"]) else MEN if MALE.search(match["title"]) else None
+    title = match["title"]
+    gender = WOMEN if FEMALE.search(title) else MEN if MALE.search(title) else None
     words = match["name"].split(" ")
     last = next((i for i, word in enumerate(words) if word in PARTICLES), len(words) - 1)
     return {word.lower(): gender if i < last and word[-1] != "." else None for i, word in enumerate(words) if word not in PARTICLES}
@@ -204,7 +243,9 @@ def replace_all(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Replace e-mail and network addresses, phone and card numbers, secrets, and names that a title introduces.
+    """Replace e-mail and network addresses, phone, card, account and social security numbers, secrets and names.
+
+    Names are those that a title or one of the listed first names introduces.
 
     ``key`` (up to 64 bytes) must stay secret: with it, surrogates can be turned
     back. Returns a row per input row: ``id``, ``text`` and ``replaced``, the
