@@ -23,14 +23,21 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the base checks or are more likely bad than good."""
+    """Drop documents that fail the base checks or are more likely bad than good.
+
+    A missing or empty text fails them. Texts are counted once and stored with their counts.
+    """
     counts = quality.text_counts(F.col("text"))
-    model = quality.fit_votes(docs.select(counts.alias("counts")))
-    return docs.withColumn("counts", counts).where(quality.kept(F.col("counts"), model)).select(docs.columns)
+    counted = stored(docs.select(F.struct(*docs.columns).alias("doc"), counts.alias("counts")), "counted-documents")
+    model = quality.fit_votes(counted)
+    return counted.where(quality.kept(F.col("counts"), model)).select("doc.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of equal or similar lines."""
+    """Keep the first of each group of equal or similar lines.
+
+    All documents stay; a missing text stays missing, and one without lines of its own becomes empty.
+    """
     return _measured(lines.drop_repeated_lines(docs))
 
 
@@ -48,12 +55,18 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw words from the sources so that they weigh 1, 2, 3 in turn."""
+    """Draw words from the sources so that they weigh 1, 2, 3 in turn.
+
+    Documents whose text is missing or has no words are left out.
+    """
     return _measured(mixing.mix_documents(docs, [1, 2, 3]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what the mix took into sequences of at most 1024 tokens."""
+    """Pack what the mix took into sequences of at most 1024 tokens.
+
+    A missing or empty text is packed as the token that ends a document.
+    """
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), room=1024)
 
 
