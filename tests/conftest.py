@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from tidyledger.session import RECOMMENDED_CONF
 
-TABLES = ["housing", "sale_feed", "housing_changes", "dup_reviews", "value_map", "orders"]
+TABLES = ["housing", "sale_feed", "housing_changes", "dup_reviews", "lookalike_reviews", "value_map", "orders"]
 
 
 def data_dir(scale: str) -> str:

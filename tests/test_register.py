@@ -10,14 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tidyledger.operators.audit import column_null_counts, sort_rows
 from tidyledger.operators.compare import table_changes
-from tidyledger.operators.impute import latest_values
+from tidyledger.operators.dedup import number_rows
+from tidyledger.operators.impute import fill_by_day, latest_values, match_peers
 from tidyledger.operators.ranking import group_medians, with_previous
 from tidyledger.plans import prices
 from tidyledger.plans.cleaning import clean_property_sales
 from tidyledger.plans.feed import apply_changes
+from tidyledger.plans.housing import write_with_profile
 from tidyledger.plans.register import rebuild_register, sale_versions
 from tidyledger.session import fresh_path
+from tidyledger.sources.sinks import write_bucketed
 from tidyledger.sources.tables import SALE_COLUMNS, read_table
 
 SALES = "ParcelID string, PropertyAuxAddress string, PropertyAuxCity string, SaleDates date, UniqueID long, SalePrice double"
@@ -135,3 +139,63 @@ def test_loose_cleaning_ignores_case_and_trailing_blanks(spark, tiny_dir):
     ids = [clean_property_sales(df, loose=True).select("UniqueID") for df in (housing, changed)]
     assert ids[0].exceptAll(ids[1]).count() == 0 and ids[0].count() == ids[1].count()
     assert clean_property_sales(changed).count() > ids[0].count()
+
+
+def test_facts_come_from_the_nearest_day(spark, tiny_dir):
+    facts = ["PropertyAddress", "YearBuilt"]
+    pick = random.Random(3)
+    rows = []
+    for i in range(500):
+        day = pick.choice([None, *[dt.datetime(2015, 1, d, pick.randrange(24)) for d in range(1, 12)]])
+        rows.append((pick.choice(["busy"] * 8 + ["a", "b", None]), i, day, pick.choice([None, None, f"s{i}"]), pick.choice([None, None, None, i])))
+    df = spark.createDataFrame(rows, "ParcelID string, id long, SaleDate timestamp_ntz, PropertyAddress string, YearBuilt int")
+    got = fill_by_day(df, facts, "ParcelID", F.col("SaleDate").cast("date"), "id")
+    assert got.columns == df.columns
+
+    def nearest(row: tuple, column: int):
+        day = row[2].toordinal() if row[2] else 0
+        others = [(r[2].toordinal() if r[2] else 0, r[1], r[column]) for r in rows if r[0] == row[0] and r[0] and r[column] is not None]
+        before, after = [o for o in others if o[0] <= day], [(-o[0], *o[1:]) for o in others if o[0] > day]
+        return max(before or after, default=(None,))[-1]
+
+    expected = {r[1]: tuple(r[c] if r[c] is not None else nearest(r, c) for c in (3, 4)) for r in rows}
+    assert {r["id"]: (r["PropertyAddress"], r["YearBuilt"]) for r in got.collect()} == expected
+
+
+def test_bucketed_register_is_joined_as_it_lies(spark, tiny_dir):
+    cleaned = clean_property_sales(read_table(spark, tiny_dir, "housing"))
+    path = fresh_path(spark, "bucketed")
+    stored = write_bucketed(cleaned, "bucketed_sales", path, "ParcelID", 8)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        asked = spark.createDataFrame([("x",)], "ParcelID string").union(cleaned.select("ParcelID").limit(20))
+        plan = stored.join(asked, "ParcelID")._jdf.queryExecution().sparkPlan().toString()
+        joined = stored.join(asked, "ParcelID")
+        executed = joined._jdf.queryExecution().executedPlan().toString()
+        bucketed = executed[: executed.index("FileScan parquet spark_catalog.default.bucketed_sales")].splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in plan and not any("Exchange" in line for line in bucketed)
+    with pytest.raises(FileExistsError):
+        write_bucketed(cleaned, "other_sales", path, "ParcelID", 8)
+    assert stored.count() == cleaned.count()
+
+
+def test_profile_counts_what_was_written(spark, tiny_dir):
+    path = fresh_path(spark, "profiled")
+    profile = {r["column_name"]: r for r in write_with_profile(read_table(spark, tiny_dir, "housing"), path).collect()}
+    written = spark.read.parquet(path)
+    nulls = {r["column_name"]: (r["rows"], r["nulls"]) for r in column_null_counts(written).collect()}
+    assert {name: (r["rows"], r["nulls"]) for name, r in profile.items()} == nulls
+    with pytest.raises(AnalysisException):
+        write_with_profile(read_table(spark, tiny_dir, "housing"), path)
+
+
+def test_loose_keys_in_numbering_and_matching(spark):
+    df = spark.createDataFrame([(1, "a", "x"), (2, "A ", None), (3, " a", "y"), (4, None, None)], "i long, k string, v string")
+    assert {r["i"]: r["row_num"] for r in number_rows(df, ["k"], ["i"], loose=True).collect()} == {1: 1, 2: 2, 3: 1, 4: 1}
+    assert [(r["a_i"], r["b_i"], r["fill"]) for r in match_peers(df, "v", ["k"], "i", loose=True).collect()] == [(2, 1, "x")]
+    assert match_peers(df, "v", ["k"], "i").count() == 0
+    mixed = spark.createDataFrame([("b",), ("A",), ("a ",), (None,), ("C",)], "k string")
+    assert [r["k"] and r["k"].strip().lower() for r in sort_rows(mixed, "k", loose=True).collect()] == [None, "a", "a", "b", "c"]

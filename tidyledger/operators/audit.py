@@ -28,10 +28,15 @@ def value_counts(df: DataFrame, col: str, loose: bool = False, into: str = "n")
     return df.groupBy(col).agg(F.count(col).alias(into)).orderBy(into)
 
 
-def sort_rows(df: DataFrame, *by: str | int) -> DataFrame:
-    """Sort ascending, NULLs first, by column names or 1-based positions."""
+def sort_rows(df: DataFrame, *by: str | int, loose: bool = False) -> DataFrame:
+    """Sort ascending, NULLs first, by column names or 1-based positions.
+
+    With ``loose``, text sorts without regard to case and trailing blanks.
+    """
+    kinds = dict(df.dtypes)
     cols = [df.columns[b - 1] if isinstance(b, int) else b for b in by]
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+    keys = [loose_key(c) if loose and kinds[c] == "string" else F.col(c) for c in cols]
+    return df.orderBy(*[key.asc_nulls_first() for key in keys])
 
 
 def column_null_counts(df: DataFrame) -> DataFrame:

@@ -46,13 +46,15 @@ def _same_keys(left: DataFrame, right: DataFrame, keys: list[str], prefix: str)
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in keys])
 
 
-def number_rows(df: DataFrame, keys: list[str], order_by, into: str = "row_num") -> DataFrame:
+def number_rows(df: DataFrame, keys: list[str], order_by, into: str = "row_num", loose: bool = False) -> DataFrame:
     """Number each group's rows 1, 2, ... in ``order_by`` order, as a bigint.
 
     ``order_by`` must make the order total (end it with a unique id). A large
-    group spreads over many tasks.
+    group spreads over many tasks. With ``loose``, text keys that differ in
+    case and trailing blanks only form one group.
     """
-    return number_rows_balanced(df, keys, _order(order_by), into)
+    keyed, names = comparison_keys(df, keys, loose)
+    return number_rows_balanced(keyed, names, _order(order_by), into).select(*df.columns, into)
 
 
 def find_duplicates(
@@ -69,7 +71,7 @@ def find_duplicates(
     out = number_rows(copies, names, order_by).where(F.col("row_num") > 1)
     out = out.select(*df.columns, "row_num")
     if sort_by is not None:
-        out = sort_rows(out, sort_by)
+        out = sort_rows(out, sort_by, loose=loose)
     return out
 
 

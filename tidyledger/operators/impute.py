@@ -7,9 +7,10 @@ match, as with SQL ``=``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyledger.functions.text import loose_key
 from tidyledger.operators.dedup import comparison_keys
 
 
@@ -66,7 +67,7 @@ def backfill_from_peers(df: DataFrame, col: str, keys: list[str], loose: bool =
     return untouched.unionByName(filled)
 
 
-def match_peers(df: DataFrame, col: str, keys: list[str], id_col: str) -> DataFrame:
+def match_peers(df: DataFrame, col: str, keys: list[str], id_col: str, loose: bool = False) -> DataFrame:
     """Pair each row missing ``col`` with every other row sharing its keys.
 
     One row per ordered pair (A, B) with A's ``col`` NULL, equal non-NULL
@@ -74,8 +75,10 @@ def match_peers(df: DataFrame, col: str, keys: list[str], id_col: str) -> DataFr
     ``a_``/``b_`` copies of the id, the keys and ``col``, plus ``fill``, the
     value A would take from B. A row without peers gives nothing. This is a
     review listing: its size is the sum of the peers' counts, which is large
-    for a busy key, so repairs use :func:`backfill_from_peers` instead.
+    for a busy key, so repairs use :func:`backfill_from_peers` instead. With
+    ``loose``, text keys match whatever their case and trailing blanks.
     """
+    kinds = dict(df.dtypes)
     picked = [id_col, *keys, col]
     a = df.where(F.col(col).isNull() & _keys_present(keys)).select(
         *[F.col(c).alias(f"a_{c}") for c in picked]
@@ -83,7 +86,8 @@ def match_peers(df: DataFrame, col: str, keys: list[str], id_col: str) -> DataFr
     b = df.where(_keys_present(keys)).select(*[F.col(c).alias(f"b_{c}") for c in picked])
     cond = F.col(f"a_{id_col}") != F.col(f"b_{id_col}")
     for k in keys:
-        cond = cond & (F.col(f"a_{k}") == F.col(f"b_{k}"))
+        left, right = F.col(f"a_{k}"), F.col(f"b_{k}")
+        cond = cond & (loose_key(left) == loose_key(right) if loose and kinds[k] == "string" else left == right)
     return a.join(b, cond, "inner").withColumn(
         "fill", F.coalesce(F.col(f"a_{col}"), F.col(f"b_{col}"))
     )
@@ -114,3 +118,37 @@ def latest_values(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
     return df.where(_keys_present(keys)).groupBy(*keys).agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(c) for c in others]
     )
+
+
+def fill_by_day(df: DataFrame, columns: list[str], key: str, day: Column, id_col: str) -> DataFrame:
+    """Fill NULLs in each of ``columns`` from the nearest row in time with the same ``key``.
+
+    Rows of the same ``day`` or earlier come first, the latest day before
+    others; then later ones, the earliest day first. Within a day the greatest
+    ``id_col`` counts. A NULL day comes before all others, and NULL keys never match.
+
+    The key's rows are reduced to one for each day first. What a window then
+    looks back and ahead over grows with the calendar, not with the rows of a
+    busy key, and only rows with gaps are joined with it.
+    """
+    dated = df.withColumn("__day", day)
+    gaps = F.lit(False)
+    for c in columns:
+        gaps |= F.col(c).isNull()
+    needs = gaps & F.col(key).isNotNull()
+    known = dated.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__key"), F.col("__day").alias("__at")).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(id_col))).alias(f"__{c}") for c in columns]
+    )
+    days = Window.partitionBy("__key").orderBy(F.col("__at").asc_nulls_first())
+    before, after = days.rowsBetween(Window.unboundedPreceding, 0), days.rowsBetween(1, Window.unboundedFollowing)
+    nearest = known.select(
+        "__key", "__at",
+        *[
+            F.coalesce(F.last(f"__{c}", ignorenulls=True).over(before), F.first(f"__{c}", ignorenulls=True).over(after)).alias(f"__{c}")
+            for c in columns
+        ],
+    )
+    same = (F.col(key) == F.col("__key")) & F.col("__day").eqNullSafe(F.col("__at"))
+    filled = dated.where(needs).join(nearest, same, "left")
+    values = [F.coalesce(c, f"__{c}").alias(c) if c in columns else F.col(c) for c in df.columns]
+    return df.where(~needs).unionByName(filled.select(*values))

@@ -71,9 +71,9 @@ def recode_flag(df: DataFrame, loose: bool = False) -> DataFrame:
     return recode_values(df, "SoldAsVacant", SOLD_AS_VACANT_CODES, loose=loose)
 
 
-def fill_addresses(df: DataFrame, loose: bool = False) -> DataFrame:
+def fill_addresses(df: DataFrame, loose: bool = False, within: tuple[str, ...] = ()) -> DataFrame:
     """Missing PropertyAddress from other sales of the same ParcelID."""
-    return backfill_from_peers(df, "PropertyAddress", ["ParcelID"], loose=loose)
+    return backfill_from_peers(df, "PropertyAddress", [*within, "ParcelID"], loose=loose)
 
 
 def prepare_duplicate_keys(df: DataFrame) -> DataFrame:
@@ -81,24 +81,39 @@ def prepare_duplicate_keys(df: DataFrame) -> DataFrame:
     return fill_addresses(normalize_dates(df))
 
 
-def clean_property_sales(
-    df: DataFrame, strict: bool = False, trim: bool = False, loose: bool = False
+def clean_rows_with_sources(
+    df: DataFrame, strict: bool = False, trim: bool = False, loose: bool = False, within: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Run the whole cleaning job on a sale table; returns a lazy plan.
+    """The cleaned sales, still with the columns that the split ones came from.
 
-    ``strict`` fails on property addresses without a comma, ``trim`` trims
-    every split part, ``loose`` compares parcels, the flag and the duplicate
-    keys ignoring case and trailing blanks. The defaults compare text exactly and
-    trim nothing. Columns other than the ones used pass through unchanged.
+    ``within`` names columns that tell several tables in ``df`` apart, such as
+    releases of the register. Each is then cleaned by itself, in one job.
     """
-    out = (
+    return (
         df.transform(normalize_dates)
-        .transform(lambda d: fill_addresses(d, loose=loose))
+        .transform(lambda d: fill_addresses(d, loose=loose, within=within))
         .transform(lambda d: split_property(d, strict=strict, trim=trim))
         .transform(lambda d: split_owner(d, trim=trim))
         .transform(lambda d: recode_flag(d, loose=loose))
-        .transform(lambda d: remove_duplicates(d, DUPLICATE_KEYS, ["UniqueID"], loose=loose))
-        .transform(lambda d: drop_columns(d, *UNUSED_COLUMNS))
+        .transform(lambda d: remove_duplicates(d, [*within, *DUPLICATE_KEYS], ["UniqueID"], loose=loose))
     )
+
+
+def finish_columns(cleaned: DataFrame) -> DataFrame:
+    """Drop the columns no longer needed and put the added ones last."""
+    out = drop_columns(cleaned, *UNUSED_COLUMNS)
     kept = [c for c in out.columns if c not in ADDED_COLUMNS]
     return out.select(*kept, *ADDED_COLUMNS)
+
+
+def clean_property_sales(
+    df: DataFrame, strict: bool = False, trim: bool = False, loose: bool = False
+) -> DataFrame:
+    """Run the whole cleaning job on a sale table; returns a lazy plan.
+
+    ``strict`` fails on property addresses without a comma, ``trim`` trims
+    every split part, ``loose`` compares parcels, the flag and the duplicate
+    keys ignoring case and trailing blanks. The defaults compare text exactly and
+    trim nothing. Columns other than the ones used pass through unchanged.
+    """
+    return finish_columns(clean_rows_with_sources(df, strict=strict, trim=trim, loose=loose))

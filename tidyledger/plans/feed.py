@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidyledger.functions.dates import parse_text_date, parse_text_timestamp
 from tidyledger.functions.numbers import parse_text_id, parse_text_price
+from tidyledger.operators.columns import update_columns
 from tidyledger.session import fresh_path
 from tidyledger.sources.sinks import write_snapshot
 from tidyledger.sources.tables import SALE_COLUMNS, read_table
@@ -134,10 +135,8 @@ def merge_records(housing: DataFrame, winners: DataFrame) -> DataFrame:
         "UniqueID", F.lit(True).alias("__hit"), *[F.col(c).alias(f"__new_{c}") for c in carried]
     )
     joined = housing.join(incoming, "UniqueID", "full_outer")
-    values = {
-        c: F.when(F.col("__hit"), F.col(f"__new_{c}")).otherwise(F.col(c)) for c in carried
-    }
-    return joined.withColumns(values).select(*housing.columns)
+    new = {c: F.col(f"__new_{c}") for c in carried}
+    return update_columns(joined, new, where=F.col("__hit")).select(*housing.columns)
 
 
 def apply_changes(housing: DataFrame, changes: DataFrame) -> DataFrame:
@@ -157,9 +156,9 @@ def apply_changes(housing: DataFrame, changes: DataFrame) -> DataFrame:
     )
     joined = housing.join(incoming, "UniqueID", "full_outer")
     changed = F.col("__op").isin("insert", "update")
-    values = {c: F.when(changed, F.col(f"__new_{c}")).otherwise(F.col(c)) for c in SALE_COLUMNS}
+    new = {c: F.col(f"__new_{c}") for c in SALE_COLUMNS}
     kept = F.col("__op").isNull() | changed
-    return joined.where(kept).withColumns(values).select(*housing.columns)
+    return update_columns(joined.where(kept), new, where=changed).select(*housing.columns)
 
 
 def orphans(housing: DataFrame, changes: DataFrame) -> DataFrame:

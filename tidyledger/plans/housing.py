@@ -9,7 +9,7 @@ rows as read back from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyledger.functions.dates import calendar_date
@@ -38,10 +38,13 @@ from tidyledger.operators.impute import peer_value_counts, peer_values
 from tidyledger.operators.normalize import recode_from_table, recode_values
 from tidyledger.operators.ranking import with_previous
 from tidyledger.plans.cleaning import (
+    OWNER_PARTS,
     SOLD_AS_VACANT_CODES,
     UNUSED_COLUMNS,
     clean_property_sales,
+    clean_rows_with_sources,
     fill_addresses,
+    finish_columns,
     normalize_dates,
     prepare_duplicate_keys,
     recode_flag,
@@ -98,6 +101,36 @@ def write_clean_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return write_by_year(cleaned, fresh_path(spark, "clean_by_year"))
 
 
+def write_with_profile(df: DataFrame, path: str) -> DataFrame:
+    """Clean ``df`` into the new ``path`` and profile it during that same write.
+
+    Returns a row per column of the written table: ``rows``, ``nulls``, and
+    ``failed``, the rows where cleaning the column failed, which is where an
+    address has no such part or the flag has an unknown spelling. The counts are
+    taken as rows pass by on their way to the file, not by another pass.
+    """
+    address, owner = F.col("PropertyAddress").isNotNull(), F.col("OwnerAddress").isNotNull()
+    failures = {
+        "PropertyAuxAddress": address & F.col("PropertyAuxAddress").isNull(),
+        **{part: owner & F.col(part).isNull() for part in OWNER_PARTS},
+        "SoldAsVacant": F.col("SoldAsVacant").isNotNull() & ~F.col("SoldAsVacant").isin(*SOLD_AS_VACANT_CODES.values()),
+    }
+    cleaned = clean_rows_with_sources(df)
+    columns = finish_columns(cleaned).columns
+    counts, seen = [F.count(F.lit(1)).alias("rows")], Observation()
+    for i, name in enumerate(columns):
+        counts += [F.count_if(F.col(name).isNull()).alias(f"nulls_{i}"), F.count_if(failures.get(name, F.lit(False))).alias(f"failed_{i}")]
+    finish_columns(cleaned.observe(seen, *counts)).write.mode("errorifexists").parquet(path)
+    found = seen.get
+    rows = [(name, found["rows"], found[f"nulls_{i}"], found[f"failed_{i}"]) for i, name in enumerate(columns)]
+    return df.sparkSession.createDataFrame(rows, "column_name string, rows long, nulls long, failed long")
+
+
+def clean_snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned sale table; report each column's gaps and failures, counted during the write."""
+    return write_with_profile(housing(spark, folder), fresh_path(spark, "profiled_clean"))
+
+
 # ------------------------------------------------------------ single steps
 
 

@@ -40,7 +40,7 @@ LOOSE_RECODE = f"""CASE WHEN {_loose('SoldAsVacant')} = 'y' THEN 'Yes' WHEN {_lo
 LOOSE_KEYS = f"{_loose('ParcelID')}, {_loose('PropertyAddress')}, SalePrice, SaleDate, {_loose('LegalReference')}"
 
 
-def _backfill(rel: str, loose: bool = False) -> str:
+def backfill(rel: str, loose: bool = False) -> str:
     donor, own = (_loose("d.ParcelID"), _loose(f"{rel}.ParcelID")) if loose else ("d.ParcelID", f"{rel}.ParcelID")
     return (
         f"coalesce({rel}.PropertyAddress, (SELECT min(d.PropertyAddress) FROM {rel} AS d "
@@ -55,7 +55,7 @@ WITH raw AS (SELECT * FROM {source}),
 t AS (
   SELECT * REPLACE ({TRUNCATED} AS SaleDate), CAST(SaleDate AS DATE) AS SaleDates FROM raw
 ),
-b AS (SELECT * REPLACE ({_backfill('t', loose)} AS PropertyAddress) FROM t),
+b AS (SELECT * REPLACE ({backfill('t', loose)} AS PropertyAddress) FROM t),
 s AS (
   SELECT * REPLACE ({LOOSE_RECODE if loose else RECODE} AS SoldAsVacant),
     {CITY} AS PropertyAuxCity,
@@ -73,7 +73,7 @@ WHERE UniqueID IN (SELECT min(UniqueID) FROM s GROUP BY {LOOSE_KEYS if loose els
 
 def _truncated_backfilled() -> str:
     return f"""t AS (SELECT * REPLACE ({TRUNCATED} AS SaleDate) FROM housing),
-tb AS (SELECT * REPLACE ({_backfill('t')} AS PropertyAddress) FROM t)"""
+tb AS (SELECT * REPLACE ({backfill('t')} AS PropertyAddress) FROM t)"""
 
 
 _STRING_COLUMNS = [f.name for f in HOUSING_SCHEMA.fields if f.dataType.typeName() == "string"]
@@ -110,7 +110,7 @@ SELECT h.*, (SELECT count(*) FROM housing AS o
     AND o.UniqueID <= h.UniqueID) AS row_num
 FROM housing AS h""",
     "remove_duplicate_sales": f"SELECT * FROM housing WHERE UniqueID IN (SELECT min(UniqueID) FROM housing GROUP BY {KEYS})",
-    "backfill_property_address": f"SELECT * REPLACE ({_backfill('housing')} AS PropertyAddress) FROM housing",
+    "backfill_property_address": f"SELECT * REPLACE ({backfill('housing')} AS PropertyAddress) FROM housing",
     "recode_sold_as_vacant": f"SELECT * REPLACE ({RECODE} AS SoldAsVacant) FROM housing",
     "normalize_sale_dates": f"SELECT * REPLACE ({TRUNCATED} AS SaleDate), CAST(SaleDate AS DATE) AS SaleDates FROM housing",
     "split_property_address": f"SELECT *, {ADDRESS} AS PropertyAuxAddress, {CITY} AS PropertyAuxCity FROM housing",
@@ -157,7 +157,7 @@ GROUP BY a.UniqueID, a.ParcelID
 HAVING count(DISTINCT b.PropertyAddress) >= 2""",
     "unfilled_after_backfill": f"""
 SELECT UniqueID, ParcelID, CASE WHEN ParcelID IS NULL THEN 'no_parcel' ELSE 'no_donor' END AS reason
-FROM housing WHERE {_backfill('housing')} IS NULL""",
+FROM housing WHERE {backfill('housing')} IS NULL""",
     "addresses_without_comma": "SELECT UniqueID, PropertyAddress FROM housing WHERE PropertyAddress IS NOT NULL AND strpos(PropertyAddress, ',') = 0",
     "owner_address_part_counts": f"SELECT CAST(len({PARTS}) AS INTEGER) AS parts, count(*) AS n FROM housing GROUP BY 1",
     "column_null_counts": _NULL_COUNTS,
@@ -178,7 +178,7 @@ SELECT UniqueID, trim({ADDRESS}, ' ') AS PropertyAuxAddress, trim({CITY}, ' ') A
   {_part(3, trim=True)} AS OwnerAuxAddress, {_part(2, trim=True)} AS OwnerAuxCity, {_part(1, trim=True)} AS OwnerAuxState
 FROM housing""",
     "property_city_counts": f"""
-WITH b AS (SELECT {_backfill('housing')} AS PropertyAddress FROM housing)
+WITH b AS (SELECT {backfill('housing')} AS PropertyAddress FROM housing)
 SELECT trim({CITY}, ' ') AS city, count(*) AS n FROM b GROUP BY 1""",
     "owner_state_counts": f"SELECT {_part(1, trim=True)} AS state, count(*) AS n FROM housing GROUP BY 1",
     "top_parcels_by_sales": """

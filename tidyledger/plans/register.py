@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidyledger.operators.compare import table_changes
 from tidyledger.operators.impute import latest_values
 from tidyledger.operators.normalize import recode_from_table
-from tidyledger.plans.cleaning import clean_property_sales
+from tidyledger.plans.cleaning import clean_property_sales, clean_rows_with_sources
 from tidyledger.plans.feed import apply_changes, ingest_feed, latest_per_key, merge_records, winning_records
 from tidyledger.session import fresh_path
 from tidyledger.sources.sinks import write_snapshot
@@ -60,6 +60,20 @@ def sale_versions(housing: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def register_releases(versions: DataFrame, first: int, last: int) -> DataFrame:
+    """The register as it stood at every 1 January of the years ``first`` to ``last``, with ``release``.
+
+    ``versions`` is what :func:`sale_versions` returns. A release holds the
+    versions valid just before it, of sales dated before it or not at all.
+    """
+    releases = F.expr(f"transform(sequence({first}, {last}), y -> make_date(y, 1, 1))")
+    at = F.col("release").cast("timestamp_ntz")
+    known = F.col("valid_from").isNull() | (F.col("valid_from") < at)
+    current = F.col("valid_to").isNull() | (F.col("valid_to") >= at)
+    sold = F.col("SaleDate").isNull() | (F.col("SaleDate") < at)
+    return versions.withColumn("release", F.explode(releases)).where(known & current & sold)
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
@@ -86,3 +100,17 @@ def parcel_master_record(spark: SparkSession, folder: str) -> DataFrame:
     sales = _table(spark, folder, "housing")
     dated = sales.select("ParcelID", *PARCEL_FACTS, "SaleDate", "UniqueID")
     return latest_values(dated, ["ParcelID"], [F.col("SaleDate"), F.col("UniqueID")]).select("ParcelID", *PARCEL_FACTS)
+
+
+def monthly_counts_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    """How published monthly sale figures are revised: cleaned sales per month, as each yearly release would count them."""
+    changes = _table(spark, folder, "housing_changes")
+    first, last = changes.agg(F.year(F.min("changed_at")), F.year(F.max("changed_at"))).first()
+    if first is None:
+        return spark.createDataFrame([], "release date, month date, sales long, total_price double")
+    held = register_releases(sale_versions(_table(spark, folder, "housing"), changes), first + 1, last + 1)
+    return (
+        clean_rows_with_sources(held, within=("release",))
+        .groupBy("release", F.trunc("SaleDates", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("sales"), F.sum("SalePrice").alias("total_price"))
+    )

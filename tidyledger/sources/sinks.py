@@ -36,6 +36,33 @@ def write_by_year(df: DataFrame, path: str, date_col: str = "SaleDates") -> Data
     return back.select(*df.columns)
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise if there is anything at ``path``.
+
+    Parquet writers check this themselves, but a catalog table takes over what its path holds.
+    """
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        raise FileExistsError(f"{path} exists")
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, column: str, buckets: int) -> DataFrame:
+    """Store ``df`` at a new ``path`` in buckets by ``column``, as ``table`` of the session's catalog.
+
+    Later joins and aggregations on ``column`` read it without moving its rows.
+    Each task writes whole buckets, sorted. A table or path that exists raises
+    and is left untouched.
+    """
+    refuse_existing(df.sparkSession, path)
+    dealt = df.repartition(buckets, column)
+    dealt.write.mode("errorifexists").bucketBy(buckets, column).sortBy(column).option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Add the rows of one micro-batch to the table at ``path``, as its partition ``batch_id``.
 
