@@ -72,3 +72,26 @@ def test_a_long_thread(spark):
     rows = [("m", i, f"note {i}" + (f"\n> note {i - 1}" if i else "")) for i in range(70)]
     got = quotes.rebuild_conversations(spark.createDataFrame(rows, "box string, sent long, text string"), "box", "sent")
     assert all(r["depth"] == r["sent"] and r["conversation"] == 0 for r in got.collect())
+
+
+def test_own_lines_stay_as_written():
+    # Made-up messages.
+    code = "    if a > b:\n        return  b\n\n\n\tend"
+    assert quotes.own_text(f"On Monday Ann wrote:\n> hello\n>> hi\n{code}") == code
+    assert quotes.own_text(f"\n{code}\n") == f"\n{code}\n"
+    assert quotes.own_text("He wrote:\nnothing") == "He wrote:\nnothing"
+
+
+def test_large_labels_are_cut_into_cells():
+    random, counts = np.random.default_rng(3), []
+    for n in (4000, 16000):
+        one = random.standard_normal((n, 32))
+        unit = one / np.linalg.norm(one, axis=1, keepdims=True)
+        two = unit + 0.034 * random.standard_normal(unit.shape)
+        two /= np.linalg.norm(two, axis=1, keepdims=True)
+        depth = 2 if n == 4000 else 3
+        left, right = vectors.cells(unit, depth, 0.98), vectors.cells(two, depth, 0.98)
+        close = (unit * two).sum(axis=1) >= 0.98
+        assert close.sum() > 1000 and (left == right).any(axis=1)[close].mean() > 0.995
+        counts.append(sum(int((np.unique(column, return_counts=True)[1].astype(np.int64) ** 2).sum()) for column in left.T))
+    assert counts[1] < 8 * counts[0]

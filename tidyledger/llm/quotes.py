@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tidyledger.llm.blocks import stored
 
-QUOTE = re.compile(r"[ \t]*((?:>[ \t]?)*)(.*)", re.DOTALL)
+QUOTE = re.compile(r"(?:[ \t]*((?:>[ \t]?)+))?(.*)", re.DOTALL)
+SAYS = re.compile(r"[^\n>]{0,200}(?:wrote|writes|schrieb|a écrit|escribió)[^\n]{0,40}:[ \t]*")  # introduces a quote
 PARSED = "text string, own array<long>, quoted array<struct<level:int,hash:long>>"
 
 
@@ -32,7 +33,7 @@ def parse_quotes(text: str) -> list[tuple[int, str]]:
     last = None
     for line in text.split("\n"):
         marks, words = QUOTE.fullmatch(line).groups()
-        level = marks.count(">")
+        level = (marks or "").count(">")
         if not words.strip():
             last = None
         elif level == last:
@@ -43,6 +44,17 @@ def parse_quotes(text: str) -> list[tuple[int, str]]:
     return [(level, "\n".join(lines)) for level, lines in found]
 
 
+def own_text(text: str) -> str:
+    """The message without quotes and the lines that introduce them; all else stays as written."""
+    lines, kept = text.split("\n"), []
+    quoted = [bool(QUOTE.fullmatch(line)[1]) for line in lines]
+    for i, line in enumerate(lines):
+        following = next((j for j in range(i + 1, len(lines)) if lines[j].strip()), None) if SAYS.fullmatch(line) else None
+        if not quoted[i] and not (following and quoted[following]):
+            kept.append(line)
+    return "\n".join(kept).strip("\n") if any(quoted) else text
+
+
 def passage_hash(passage: str) -> int:
     """Equal for passages that differ only in white space, line breaks or case."""
     return xxhash.xxh64_intdigest(" ".join(passage.casefold().split())) - (1 << 63)
@@ -55,7 +67,7 @@ def _parse(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             parts = parse_quotes(text or "")
             own = [passage for level, passage in parts if not level]
             quoted = {(level, passage_hash(passage)) for level, passage in parts if level}
-            rows.append(("\n\n".join(own), [passage_hash(passage) for passage in own], sorted(quoted)))
+            rows.append((own_text(text or ""), [passage_hash(passage) for passage in own], sorted(quoted)))
         yield pd.DataFrame(rows, columns=["text", "own", "quoted"])
 
 

@@ -5,9 +5,11 @@ lies in a window centred on the other; close pairs collide on most lines, and
 the number of collisions to ask for follows from the wanted recall. Only pairs
 that reach it are compared exactly.
 
-Equal vectors are merged first. Large labels are then split at the medians of
-their first lines, and a vector within a window of a median goes to both sides,
-so pairs that can collide still meet.
+Equal vectors are merged first. Large labels are then cut into cells: further
+lines are divided into steps, and a cell holds the vectors that share their steps
+on several lines at once. A close pair may be parted by a boundary, so there are
+several such divisions, as many as the recall asks for. The larger a label, the
+more lines make a cell, which keeps cells small; pairs are counted only in them.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +27,7 @@ from tidyledger.llm.blocks import compare_in_blocks, components, links_to_lowest
 LINES = 32
 BLOCK = 1024  # vectors compared at a time
 RECALL = 0.999
+STEP = 5.0  # width of a cell on each line, in the same unit as below
 SPREAD = 3.0  # half a window, in standard deviations of a barely similar pair's distance
 
 
@@ -43,6 +46,12 @@ def least_collisions(recall: float = RECALL) -> int:
     return LINES
 
 
+def divisions(depth: int, recall: float = RECALL) -> int:
+    """How many divisions into cells of ``depth`` lines bring a barely similar pair together with probability ``recall``."""
+    together = (1 - math.sqrt(2 / math.pi) / STEP) ** depth
+    return 1 if depth == 0 else math.ceil(math.log(1 - recall) / math.log(1 - together))
+
+
 def lines(dimensions: int) -> np.ndarray:
     """The random lines for vectors of this length, the same in every task."""
     return np.random.default_rng(dimensions).standard_normal((dimensions, LINES))
@@ -71,13 +80,14 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _project(vectors: pd.Series) -> pd.Series:
-    out = pd.Series([None] * len(vectors), dtype=object)
-    for length, same in vectors.groupby(vectors.map(len)):
-        for place, row in zip(same.index, _unit(same) @ lines(length)):
-            out[place] = row
-    return out
+def cells(unit: np.ndarray, depth: int, similarity: float) -> np.ndarray:
+    """The cell of each vector in every division, one column each; equal numbers are one cell."""
+    count = divisions(depth)
+    random = np.random.default_rng([unit.shape[1], depth])
+    on, width = random.standard_normal((unit.shape[1], count * depth)), STEP * math.sqrt(2 * (1 - similarity))
+    steps = np.floor(unit @ on / width + random.random(count * depth)).astype(np.int64).reshape(len(unit), count, depth)
+    # Mixes the steps into one number; products wrap around.
+    return (steps * random.integers(1, 1 << 62, depth)).sum(axis=2) if depth else np.zeros((len(unit), 1), np.int64)
 
 
 def _compare(similarity: float):
@@ -88,9 +98,12 @@ def _compare(similarity: float):
         on = lines(a.shape[1])
         i, j = np.nonzero(collisions(a @ on, b @ on, window) >= least)
         here, there = left["node"].to_numpy()[i], right["node"].to_numpy()[j]
-        # A pair may meet on several sides of the medians: it counts where its smaller id is at home.
-        homes = np.where(here < there, left["home"].to_numpy()[i], right["home"].to_numpy()[j])
-        once = homes & ((here < there) if left is right else (here != there))
+        once = (here < there) if left is right else (here != there)
+        # A pair may meet in several divisions: it counts in the first of them.
+        division = int(left["division"].iat[0])
+        if division:
+            known = (np.stack(left["cells"].to_numpy())[i, :division] == np.stack(right["cells"].to_numpy())[j, :division]).any(axis=1)
+            once &= ~known
         i, j, here, there = i[once], j[once], here[once], there[once]
         near = np.einsum("ij,ij->i", a[i], b[j]) >= similarity
         i, j, here, there = i[near], j[near], here[near], there[near]
@@ -104,35 +117,29 @@ def _compare(similarity: float):
     return compare
 
 
-def _sides(projected: DataFrame, window: float) -> DataFrame:
-    """Add ``key``, the part of its label in which a vector is compared, and ``home``.
+def _dealt(distinct: DataFrame, similarity: float) -> DataFrame:
+    """The vectors of each cell, as ``key`` with the ``division`` it belongs to.
 
-    A label is halved at the median of one line after another until parts have
-    about ``BLOCK`` vectors. The medians are one row per label.
+    A label of up to ``BLOCK`` vectors is one cell. Each line more leaves about
+    a quarter of them in a cell.
     """
-    group = ["label", F.size("vector").alias("length")]
-    sizes = projected.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("rows"), F.array(*[F.percentile_approx(F.col("line")[i], 0.5) for i in range(LINES)]).alias("medians")
-    )
-    splits = F.least(F.lit(LINES), F.greatest(F.lit(0), F.ceil(F.log2(F.col("rows") / BLOCK)))).cast("int")
-    cuts = stored(sizes.select("label", "length", F.slice("medians", F.lit(1), splits).alias("medians")), "vector-medians")
-    offsets = F.zip_with(F.slice("line", F.lit(1), F.size("medians")), "medians", lambda at, median: at - median)
 
-    def add_line(parts: Column, offset: Column) -> Column:
-        def extend(part: Column, side: str) -> Column:
-            own = (offset >= 0) if side == "1" else (offset < 0)
-            return F.struct(F.concat(part["name"], F.lit(side)).alias("name"), (part["home"] & own).alias("home"))
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def find(vectors: pd.Series, depths: pd.Series) -> pd.Series:
+        found = {}
+        for (_, depth), same in vectors.groupby([vectors.map(len), depths]):
+            found.update(zip(same.index, cells(_unit(same), int(depth), similarity)))
+        return pd.Series([found[place] for place in vectors.index], dtype=object)
 
-        high = F.when(offset >= -window, F.transform(parts, lambda p: extend(p, "1"))).otherwise(F.slice(parts, 1, 0))
-        low = F.when(offset <= window, F.transform(parts, lambda p: extend(p, "0"))).otherwise(F.slice(parts, 1, 0))
-        return F.concat(high, low)
-
-    whole = F.array(F.struct(F.lit("").alias("name"), F.lit(True).alias("home")))
+    group = ["label", F.size("vector").alias("length")]
+    depth = F.greatest(F.lit(0), F.ceil(F.log(F.count(F.lit(1)) / BLOCK) / math.log(4))).cast("int")
+    depths = distinct.groupBy(*group).agg(depth.alias("depth"))
     return (
-        projected.withColumn("length", F.size("vector"))
-        .join(cuts, ["label", "length"])
-        .withColumn("part", F.explode(F.aggregate(offsets, whole, add_line)))
-        .select(F.xxhash64("label", "length", "part.name").alias("key"), "node", "vector", "copies", "part.home")
+        distinct.withColumn("length", F.size("vector"))
+        .join(depths, ["label", "length"])
+        .withColumn("cells", find("vector", "depth"))
+        .select("label", "length", "node", "vector", "copies", "cells", F.posexplode("cells").alias("division", "cell"))
+        .select(F.xxhash64("label", "length", "division", "cell").alias("key"), "node", "vector", "copies", "cells", "division")
     )
 
 
@@ -161,10 +168,8 @@ def near_duplicates(
         .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    distinct = stored(distinct.withColumn("line", _project("vector")), "distinct-vectors")
-    found = compare_in_blocks(
-        _sides(distinct, half_window(similarity)), BLOCK, _compare(similarity), "node long, links long, root long"
-    )
+    distinct = stored(distinct, "distinct-vectors")
+    found = compare_in_blocks(_dealt(distinct, similarity), BLOCK, _compare(similarity), "node long, links long, root long")
     found = stored(found, "vector-links")
     groups = components(found.where("root is not null").select("node", "root").distinct())
     named = (
