@@ -242,10 +242,12 @@ def search(docs: DataFrame, queries: DataFrame, top: int = 20, id: str = "doc_id
         holders = index.where("term is not null").join(F.broadcast(known), "term").groupBy("term").agg(F.sum("holders"))
         block.weigh({word.encode(): n for word, n in holders.collect()}, documents, total)
         # The documents with the highest bounds give each query a score that its results must reach.
-        likely = _bounded(index, block, None, top).selectExpr(
+        ranked = _bounded(index, block, None, top).selectExpr(
             "query", "key", "row_number() over (partition by query order by bound desc) as rank"
         )
-        first = _best(_scored(keyed, likely.where(F.col("rank") <= top), block, np.ones(len(some), np.int64)), top)
+        # Stored, so that Spark knows how few they are before it plans the join with all documents.
+        likely = stored(ranked.where(F.col("rank") <= top), "search-likely")
+        first = _best(_scored(keyed, likely, block, np.ones(len(some), np.int64)), top)
         least = np.ones(len(some), np.int64)
         for row in first.where(F.col("rank") == top).collect():
             least[row["query"]] = row["score"]
