@@ -18,7 +18,8 @@ from tidyledger.operators.ranking import group_medians, with_previous
 from tidyledger.plans import prices
 from tidyledger.plans.cleaning import clean_property_sales
 from tidyledger.plans.feed import apply_changes
-from tidyledger.plans.housing import write_with_profile
+from tidyledger.plans.housing import clean_snapshot_profile, write_with_profile
+from tidyledger.plans.learning import impute_sold_as_vacant
 from tidyledger.plans.register import rebuild_register, sale_versions
 from tidyledger.session import fresh_path
 from tidyledger.sources.sinks import write_bucketed
@@ -183,13 +184,18 @@ def test_bucketed_register_is_joined_as_it_lies(spark, tiny_dir):
 
 
 def test_profile_counts_what_was_written(spark, tiny_dir):
-    path = fresh_path(spark, "profiled")
-    profile = {r["column_name"]: r for r in write_with_profile(read_table(spark, tiny_dir, "housing"), path).collect()}
+    path, housing = fresh_path(spark, "profiled"), read_table(spark.newSession(), tiny_dir, "housing")
+    profile = {r["column_name"]: r for r in write_with_profile(housing, path).collect()}
     written = spark.read.parquet(path)
     nulls = {r["column_name"]: (r["rows"], r["nulls"]) for r in column_null_counts(written).collect()}
     assert {name: (r["rows"], r["nulls"]) for name, r in profile.items()} == nulls
     with pytest.raises(AnalysisException):
-        write_with_profile(read_table(spark, tiny_dir, "housing"), path)
+        write_with_profile(housing, path)
+
+
+def test_models_work_after_a_profiled_write(spark, tiny_dir):
+    assert clean_snapshot_profile(spark, tiny_dir).count() == 21
+    assert impute_sold_as_vacant(spark, tiny_dir).count() > 0
 
 
 def test_loose_keys_in_numbering_and_matching(spark):

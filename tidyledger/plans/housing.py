@@ -127,8 +127,12 @@ def write_with_profile(df: DataFrame, path: str) -> DataFrame:
 
 
 def clean_snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the cleaned sale table; report each column's gaps and failures, counted during the write."""
-    return write_with_profile(housing(spark, folder), fresh_path(spark, "profiled_clean"))
+    """Write the cleaned sale table; report each column's gaps and failures, counted during the write.
+
+    This runs in a session of its own: once a session has observed a write, Spark
+    can't send the models trained in it to tasks any more.
+    """
+    return write_with_profile(housing(spark.newSession(), folder), fresh_path(spark, "profiled_clean"))
 
 
 # ------------------------------------------------------------ single steps
