@@ -30,7 +30,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPECIAL = "<|endoftext|>"
 # The pattern above gives up on about a million blanks in a row, so the long rows are taken out first.
 BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-BLANKS = re.compile(rf"(?<!{BLANK}){BLANK}{{100000,}}")
+MANY = 100_000
+BLANKS = re.compile(rf"(?<!{BLANK}){BLANK}{{{MANY},}}")
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -48,7 +49,7 @@ class Encoder:
     def ids(self, text: str) -> np.ndarray:
         """The text's token ids, without the one that ends a document."""
         parts, end = [], 0
-        for blanks in BLANKS.finditer(text):
+        for blanks in BLANKS.finditer(text) if len(text) >= MANY else ():
             # The last blank goes with what follows it.
             stop = blanks.end() - (blanks.end() < len(text))
             parts += [self.bpe.encode_to_numpy(text[end : blanks.start()], allowed_special="all")]
