@@ -87,12 +87,17 @@ def similar_lines(lines: DataFrame, keyed: DataFrame) -> DataFrame:
     """Pairs of different lines at most ``EDITS`` edits apart, as ``node`` and ``root``.
 
     ``lines`` has ``line``, at least ``SHORTEST`` characters long; lines may
-    repeat. ``keyed`` has the :func:`line_keys` of the same lines, and is read
-    twice. The lines' hashes (``xxhash64``) stand for them in the result.
+    repeat. ``keyed`` has the :func:`line_keys` of the same lines. The lines'
+    hashes (``xxhash64``) stand for them in the result.
     """
-    index = keyed.select(F.explode("found_by").alias("key"), F.col("node").alias("root"), F.col("measures").alias("found")).distinct()
-    asked = keyed.select(F.explode("asks").alias("key"), "node", "measures")
-    met = asked.join(index, "key").where((F.col("node") != F.col("root")) & _may_match(F.col("measures"), F.col("found")))
+    # However often a line repeats, it is indexed and asks once.
+    once = keyed.select("node", "measures", "found_by", "asks").distinct()
+    index = once.select(F.explode("found_by").alias("key"), F.col("node").alias("root"), F.col("measures").alias("found"))
+    asked = once.select(F.explode("asks").alias("key"), "node", "measures")
+    same_length = F.col("measures").bitwiseXOR(F.col("found")).bitwiseAND(15) == 0
+    # Lines of one length would find each other; one direction is enough.
+    ordered = F.when(same_length, F.col("node") > F.col("root")).otherwise(True)
+    met = asked.join(index, "key").where(ordered & _may_match(F.col("measures"), F.col("found")))
     pairs = stored(met.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")).distinct(), "line-pairs")
     wanted = pairs.select("node").union(pairs.select("root")).distinct()
     texts = lines.select(F.xxhash64("line").alias("node"), "line").join(wanted, "node", "left_semi").dropDuplicates(["node"])
