@@ -18,13 +18,15 @@ from tidyledger.operators.graph import connected_components
 from tidyledger.session import fresh_path
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``df`` to a new table in the shared checkpoint folder and read it back.
 
+    ``options`` are those of Spark's Parquet writer.
+
     Cuts the lineage: a lost executor costs one read, not the work before it.
     """
     path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

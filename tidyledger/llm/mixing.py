@@ -200,6 +200,7 @@ def mix_documents(
             word_count(F.col(text)).alias("size"), F.struct(*docs.columns).alias("doc"),
         ),
         "mixed-documents",
+        compression="zstd",  # whole texts, read once more
     )
     sized = rows.select("row", "order", "source", "size")
     sources = weigh_sources(sized, weights)
