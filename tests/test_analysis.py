@@ -182,3 +182,21 @@ def test_components_of_a_long_chain(spark):
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert all(got[i] == 0 for i in range(300))
     assert got[1000] == 1000 and got[1001] == 1000 and got[2000] == 2000
+
+
+def test_likely_pairs_hold_all_similar_ones_and_few_others(spark):
+    from tidyledger.operators.similarity import likely_pairs
+
+    # Made-up addresses: many numbers in few streets, so that most grams are common, and very short texts.
+    values = [f"{n} {street} RIDGE AVE, CORAMILL" for n in range(1000, 1400) for street in ("HEMLOCK", "TAMARACK")]
+    values += ["A", "AB", "AAA", "AAAA", "AAAAA", "ABAB", "ABABA", "ABABAB"]
+    expected = set()
+    for j, b in enumerate(values):
+        for i, a in enumerate(values[:j]):
+            x, y = _grams(a), _grams(b)
+            if len(x & y) >= 0.85 * len(x | y):
+                expected.add((i, j))
+    texts = spark.createDataFrame(list(enumerate(values)), "id long, value string")
+    got = {tuple(r) for r in likely_pairs(texts, 0.85).collect()}
+    assert expected <= got and len(expected) > 100
+    assert len(got) < 2 * len(expected)
