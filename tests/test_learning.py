@@ -99,3 +99,11 @@ def test_clusters_of_copies_follow_the_reviewers(spark, small_dir):
 def test_no_clusters_without_verdicts(spark, tiny_dir):
     cleaned = clean_property_sales(read_table(spark, tiny_dir, "housing"))
     assert matching.duplicate_clusters(cleaned, read_table(spark, tiny_dir, "dup_reviews").limit(0)).collect() == []
+
+
+def test_clusters_are_grouped_from_stored_links(spark, small_dir):
+    cleaned = read_table(spark, small_dir, "housing").transform(clean_property_sales)
+    out = matching.duplicate_clusters(cleaned, read_table(spark, small_dir, "dup_reviews"))
+    assert out.count() > 0
+    # Reading the groups must not clean, compare and score all sales again.
+    assert not [path for path in out.inputFiles() if path.endswith("housing.parquet")]
