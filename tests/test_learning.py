@@ -107,3 +107,14 @@ def test_clusters_are_grouped_from_stored_links(spark, small_dir):
     assert out.count() > 0
     # Reading the groups must not clean, compare and score all sales again.
     assert not [path for path in out.inputFiles() if path.endswith("housing.parquet")]
+
+
+def test_a_busy_parcel_stays_spread_over_tasks(spark):
+    # Made-up sales: one parcel holds most of them, one has no facts and one no name.
+    parcel = F.when(F.col("id") % 10 > 0, F.lit("busy")).when(F.col("id") % 20 == 0, F.lit("rare")).when(F.col("id") % 30 == 0, F.lit("new"))
+    sales = spark.range(0, 20_000, numPartitions=4).select("id", parcel.alias("ParcelID"))
+    facts = spark.createDataFrame([("busy", 18_000), ("rare", 1_000), (None, 5)], "ParcelID string, sales long")
+    got = learning.join_groups(sales, facts, ["ParcelID"], "left")
+    rows = got.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 20_000 and {(r["ParcelID"], r["sales"]) for r in rows} == {("busy", 18_000), ("rare", 1_000), ("new", None), (None, None)}
+    assert len({r["task"] for r in rows if r["ParcelID"] == "busy"}) == 4

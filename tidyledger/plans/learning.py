@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tidyledger.functions.text import loose_key, normalized_text
 from tidyledger.operators.linkage import compare_fields, estimate_weights, key_pairs
+from tidyledger.session import fresh_path
+from tidyledger.sources.sinks import write_snapshot
 from tidyledger.sources.tables import read_table
 
 
@@ -168,30 +170,53 @@ QUANTILE_ACCURACY = 10_000
 USUAL_SALES = 20
 
 
+# Groups of at least so many sales are joined apart from the others.
+LARGE_GROUP = 10_000
+
+
+def join_groups(df: DataFrame, facts: DataFrame, groups: list[str], how: str = "inner") -> DataFrame:
+    """Add each row's group facts; ``facts`` has one row per group, with its number of ``sales``.
+
+    Large groups are few, one for ``LARGE_GROUP`` sales at most, so their facts
+    go to the rows. Shuffled, all rows of such a group would meet in one task.
+    Both ``df`` and ``facts`` are read twice.
+    """
+    large = F.broadcast(facts.where(F.col("sales") >= LARGE_GROUP))
+    others = df.join(large, groups, "left_anti").join(facts.where(F.col("sales") < LARGE_GROUP), groups, how)
+    return df.join(large, groups).unionByName(others)
+
+
 def _spreads(sales: DataFrame, value: str, groups: list[str]) -> DataFrame:
     """Per group, the median of ``value``, the median distance from it and the
-    number of sales, from mergeable quantile sketches."""
-    medians = sales.groupBy(*groups).agg(F.percentile_approx(value, 0.5, QUANTILE_ACCURACY).alias("median"))
+    number of sales, from mergeable quantile sketches. Stored, as it is read several times."""
+    spark = sales.sparkSession
+    medians = sales.groupBy(*groups).agg(
+        F.percentile_approx(value, 0.5, QUANTILE_ACCURACY).alias("median"), F.count(value).alias("sales")
+    )
+    medians = write_snapshot(medians, fresh_path(spark, "price-medians"))
     distance = F.abs(F.col(value) - F.col("median"))
-    return sales.join(medians, groups).groupBy(*groups).agg(
+    spreads = join_groups(sales, medians, groups).groupBy(*groups).agg(
         F.first("median").alias("median"),
         F.percentile_approx(distance, 0.5, QUANTILE_ACCURACY).alias("spread"),
         F.count(value).alias("sales"),
     )
+    return write_snapshot(spreads, fresh_path(spark, "price-spreads"))
 
 
-def _robust_z(df: DataFrame, sales: DataFrame, value: str, groups: list[str], into: str) -> DataFrame:
+def _robust_z(df: DataFrame, sales: DataFrame, value: str, groups: list[str], usual: DataFrame, into: str) -> DataFrame:
     """Add ``into``: the distance of ``value`` from its group's median, in
     units of the group's spread; NULL where nothing varies.
 
-    The spread is averaged with that of the land use, which weighs as much as
+    The spread is averaged with ``usual``, that of the land use, which weighs as much as
     ``USUAL_SALES`` sales, so two close prices don't make a third look extreme.
     """
-    usual = _spreads(sales, value, ["LandUse"]).select("LandUse", F.col("spread").alias("usual"))
+    usual = usual.select("LandUse", F.col("spread").alias("usual"))
     spread = (F.col("sales") * F.col("spread") + USUAL_SALES * F.col("usual")) / (F.col("sales") + USUAL_SALES)
+    facts = _spreads(sales, value, groups)
+    # Parcels are many and one can be busy; the other groups are few.
+    joined = join_groups(df, facts, groups, "left") if "ParcelID" in groups else df.join(facts, groups, "left")
     return (
-        df.join(_spreads(sales, value, groups), groups, "left")
-        .join(usual, "LandUse", "left")
+        joined.join(usual, "LandUse", "left")
         .withColumn(into, F.when(spread > 0, (F.col(value) - F.col("median")) / (1.4826 * spread)))
         .drop("median", "spread", "sales", "usual")
     )
@@ -223,9 +248,11 @@ def score_prices(df: DataFrame) -> DataFrame:
     )
     nominal = F.col("SalePrice") <= NOMINAL_PRICE
     sales = df.where(~nominal).dropDuplicates(["ParcelID", "day", "SalePrice"])
-    df = _robust_z(df, sales, "log_price", ["LandUse", "year"], "market")
-    df = _robust_z(df, sales, "log_price", ["ParcelID"], "parcel")
-    df = _robust_z(df, sales, "log_ratio", ["LandUse"], "assessment")
+    sales = write_snapshot(sales, fresh_path(df.sparkSession, "compared-sales"))
+    prices, ratios = _spreads(sales, "log_price", ["LandUse"]), _spreads(sales, "log_ratio", ["LandUse"])
+    df = _robust_z(df, sales, "log_price", ["LandUse", "year"], prices, "market")
+    df = _robust_z(df, sales, "log_price", ["ParcelID"], prices, "parcel")
+    df = _robust_z(df, sales, "log_ratio", ["LandUse"], ratios, "assessment")
     names = ["market", "parcel", "assessment"]
     score = F.greatest(*[F.abs(name) for name in names])
     reason = F.when(nominal, F.lit("nominal"))
