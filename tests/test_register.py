@@ -17,7 +17,7 @@ from tidyledger.operators.impute import fill_by_day, latest_values, match_peers
 from tidyledger.operators.ranking import group_medians, with_previous
 from tidyledger.plans import prices
 from tidyledger.plans.cleaning import clean_property_sales
-from tidyledger.plans.feed import apply_changes
+from tidyledger.plans.feed import apply_changes, apply_sources, latest_versions, merge_records, typed_records, validate, winning_records
 from tidyledger.plans.housing import clean_snapshot_profile, write_with_profile
 from tidyledger.plans.learning import impute_sold_as_vacant
 from tidyledger.plans.register import rebuild_register, sale_versions
@@ -205,3 +205,14 @@ def test_loose_keys_in_numbering_and_matching(spark):
     assert match_peers(df, "v", ["k"], "i").count() == 0
     mixed = spark.createDataFrame([("b",), ("A",), ("a ",), (None,), ("C",)], "k string")
     assert [r["k"] and r["k"].strip().lower() for r in sort_rows(mixed, "k", loose=True).collect()] == [None, "a", "a", "b", "c"]
+
+
+def test_sources_are_applied_in_one_join_as_one_after_the_other(spark, small_dir, capsys):
+    sales, feed, changes = (read_table(spark, small_dir, name) for name in ("housing", "sale_feed", "housing_changes"))
+    typed = typed_records(validate(latest_versions(feed)))
+    got = apply_sources(sales, typed, changes)
+    expected = apply_changes(merge_records(sales, winning_records(typed)), changes)
+    assert got.columns == expected.columns and got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+    got.explain()
+    assert capsys.readouterr().out.count("FullOuter") == 1

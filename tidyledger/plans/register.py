@@ -10,7 +10,7 @@ from tidyledger.operators.compare import table_changes
 from tidyledger.operators.impute import latest_values
 from tidyledger.operators.normalize import recode_from_table
 from tidyledger.plans.cleaning import clean_property_sales, clean_rows_with_sources
-from tidyledger.plans.feed import apply_changes, ingest_feed, latest_per_key, merge_records, winning_records
+from tidyledger.plans.feed import apply_sources, ingest_feed, latest_per_key
 from tidyledger.session import fresh_path
 from tidyledger.sources.sinks import write_snapshot
 from tidyledger.sources.tables import SALE_COLUMNS, read_table
@@ -34,7 +34,7 @@ def rebuild_register(
     raises and is left intact.
     """
     typed, _ = ingest_feed(feed, f"{path}/feed")
-    merged = apply_changes(merge_records(housing, winning_records(typed)), changes)
+    merged = apply_sources(housing, typed, changes)
     sales = write_snapshot(recode_from_table(merged, value_map), f"{path}/sales")
     return write_snapshot(clean_property_sales(sales), f"{path}/clean")
 
