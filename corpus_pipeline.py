@@ -28,7 +28,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A missing or empty text fails them. Texts are counted once and stored with their counts.
     """
     counts = quality.text_counts(F.col("text"))
-    counted = stored(docs.select(F.struct(*docs.columns).alias("doc"), counts.alias("counts")), "counted-documents")
+    counted = stored(
+        docs.select(F.struct(*docs.columns).alias("doc"), counts.alias("counts")), "counted-documents",
+        compression="zstd",  # whole texts, read twice more
+    )
     model = quality.fit_votes(counted)
     return counted.where(quality.kept(F.col("counts"), model)).select("doc.*")
 
@@ -44,14 +47,17 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of near-duplicates.
 
-    Rows are told apart by a number of their own, so one of several rows with
-    that id stays, and a document without an id stays if its group has no other.
+    Rows are told apart by id and text, so one of several rows with that id
+    stays, and a document without an id stays if its group has no other.
+    Documents are read twice rather than stored once more.
     """
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("doc")), "numbered-documents")
-    row = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "number").alias("row")
-    groups = simhash.near_duplicates(rows.select(row, "doc.text"), id="row", shingle=3, distance=2)
-    first = groups.where("row = component_id").select("row.number")
-    return rows.join(first, "number", "left_semi").select("doc.*")
+    # Two hashes, as one alone would confuse different documents in a very large corpus.
+    hashes = F.xxhash64("doc_id", "text").alias("hash"), F.xxhash64(F.lit(1), "doc_id", "text").alias("check")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *hashes).alias("row")
+    groups = simhash.near_duplicates(docs.select(row, "text"), id="row", shingle=3, distance=2)
+    first = groups.where("row = component_id").select("row.hash", "row.check")
+    rows = docs.select(*hashes, F.struct(*docs.columns).alias("doc"))
+    return rows.join(first, ["hash", "check"], "left_semi").dropDuplicates(["hash", "check"]).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
+from tidyledger.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, counts string, row string, doc string"
 
@@ -56,3 +58,17 @@ def test_near_duplicates_without_or_with_repeated_ids(spark):
     got = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted([(None, texts[0]), (5, texts[1]), (3, texts[2]), (None, texts[3])], key=str)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_good_documents, corpus_pipeline.keep_one_of_near_duplicates])
+def test_stages_leave_less_than_another_copy_of_the_texts(spark, tmp_path, stage):
+    def size(folder) -> int:
+        return sum(p.stat().st_size for p in Path(folder).rglob("*.parquet"))
+
+    pick = random.Random(5)
+    texts = [" ".join(f"{pick.randrange(10**6)}" for _ in range(300)) for _ in range(1500)]
+    rows = [(i, text, "en", "s", len(text), None, None, None) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents")
+    before = size(checkpoint_root(spark))
+    stage(spark, spark.read.parquet(f"{tmp_path}/documents"), "")
+    assert size(checkpoint_root(spark)) - before < 0.75 * size(f"{tmp_path}/documents")
