@@ -12,7 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tidyledger.operators.audit import column_null_counts, sort_rows
 from tidyledger.operators.compare import table_changes
-from tidyledger.operators.dedup import number_rows
+from tidyledger.operators.dedup import number_rows, remove_duplicates
 from tidyledger.operators.impute import fill_by_day, latest_values, match_peers
 from tidyledger.operators.ranking import group_medians, with_previous
 from tidyledger.plans import prices
@@ -23,7 +23,7 @@ from tidyledger.plans.learning import impute_sold_as_vacant
 from tidyledger.plans.register import rebuild_register, sale_versions
 from tidyledger.session import fresh_path
 from tidyledger.sources.sinks import write_bucketed
-from tidyledger.sources.tables import SALE_COLUMNS, read_table
+from tidyledger.sources.tables import DUPLICATE_KEYS, HOUSING_SCHEMA, SALE_COLUMNS, read_table
 
 SALES = "ParcelID string, PropertyAuxAddress string, PropertyAuxCity string, SaleDates date, UniqueID long, SalePrice double"
 
@@ -216,3 +216,17 @@ def test_sources_are_applied_in_one_join_as_one_after_the_other(spark, small_dir
     assert got.exceptAll(expected).count() == 0
     got.explain()
     assert capsys.readouterr().out.count("FullOuter") == 1
+
+
+def test_only_rows_with_a_partner_are_moved(spark):
+    """Sales without a copy or a change stay in the partition that they were read in."""
+    part = F.floor(F.col("UniqueID") / 1000).alias("part")
+    empty = [F.lit(None).cast(HOUSING_SCHEMA[c].dataType).alias(c) for c in SALE_COLUMNS if c != "ParcelID"]
+    sales = spark.range(4000, numPartitions=4).select(F.col("id").alias("UniqueID"), F.concat(F.lit("P"), F.col("id") % 3990).alias("ParcelID"), *empty)
+    sales = sales.select("*", part)
+    logged = sales.where("UniqueID in (7, 3007)").select(F.lit("delete").alias("op"), F.lit(1).alias("changed_at"), F.lit(1).alias("change_id"), "UniqueID", *SALE_COLUMNS)
+    for got, gone in ((remove_duplicates(sales, DUPLICATE_KEYS, ["UniqueID"]), {*range(3990, 4000)}), (apply_changes(sales, logged), {7, 3007})):
+        rows = got.select("UniqueID", "part", F.spark_partition_id().alias("at")).collect()
+        assert sorted(r["UniqueID"] for r in rows) == [i for i in range(4000) if i not in gone]
+        alone = [r for r in rows if 10 <= r["UniqueID"] < 3990]
+        assert len({(r["part"], r["at"]) for r in alone}) == len({r["at"] for r in alone}) == 4
